@@ -392,3 +392,42 @@ def recommend_lookup(spark: SparkSession, root: str, user_id: str = EXAMPLE_REVI
 
 def similar_items(spark: SparkSession, root: str) -> DataFrame:
     return recommender.similar_items(scores(spark, root))
+
+
+# ---------------------------------------------------------------- dump files
+
+def ingest_library_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parse UTF-8 library dump text under ``path``; write the nested table and the quarantine."""
+    from ludex.sources.literal_lines import parse_library_lines, rejected_library_lines, valid_library_profiles
+
+    out = new_output_dir(spark, "ingest_library_dump")
+    parsed = parse_library_lines(spark, path).persist()
+    write_counted(valid_library_profiles(parsed), os.path.join(out, "library_nested"))
+    write_counted(rejected_library_lines(parsed), os.path.join(out, "quarantine"))
+    parsed.unpersist()
+    return spark.read.parquet(os.path.join(out, "library_nested"))
+
+
+def read_catalog_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read the JSON-lines catalogue dump under ``path``; write the raw table and the quarantine."""
+    from ludex.sources.served import read_catalog_json
+
+    out = new_output_dir(spark, "read_catalog_json")
+    rows, quarantine = read_catalog_json(spark, path)
+    write_counted(rows, os.path.join(out, "catalog_raw"))
+    write_counted(quarantine, os.path.join(out, "quarantine"))
+    return spark.read.parquet(os.path.join(out, "catalog_raw"))
+
+
+def read_served_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Load the scored-review CSV folder at ``path`` with its declared schema."""
+    from ludex.sources.served import read_served_csv
+
+    return read_served_csv(spark, path, SCORED_REVIEWS_COLUMNS)
+
+
+def write_scored_csv(spark: SparkSession, root: str, path: str) -> None:
+    """Write the scored reviews as the served CSV folder at ``path``."""
+    from ludex.sources.served import write_csv
+
+    write_csv(scored(spark, root), path)

@@ -1,0 +1,40 @@
+"""Batch-numbered table versions on any Hadoop file system."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+VERSION_DIR = re.compile(r"^v=(\d+)$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def version_path(base: str, batch_id: int) -> str:
+    return f"{base.rstrip('/')}/v={batch_id:012d}"
+
+
+def latest_version(spark: SparkSession, base: str, before: int | None = None) -> str | None:
+    """Newest complete version folder of ``base`` (optionally older than ``before``)."""
+    fs, root, jvm = _fs(spark, base)
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        m = VERSION_DIR.match(name)
+        if not m:
+            continue
+        n = int(m.group(1))
+        if before is not None and n >= before:
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        if best is None or n > best:
+            best = n
+    return None if best is None else version_path(base, best)
