@@ -15,4 +15,4 @@ def latest_rows(df: DataFrame, key: str | list[str], ts: str) -> DataFrame:
     """
     keys = [key] if isinstance(key, str) else list(key)
     newest = df.groupBy(*keys).agg(F.max(ts).alias(ts))
-    return df.join(newest, on=[*keys, ts], how="left_semi")
+    return df.join(newest, on=[*keys, ts], how="left_semi").select(*df.columns)
