@@ -390,6 +390,10 @@ def recommend_lookup(spark: SparkSession, root: str, user_id: str = EXAMPLE_REVI
     return recommender.recommend_lookup(s, recommender.nearest_users(s, recommender.user_similarity(s)), user_id)
 
 
+def approx_user_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return recommender.approx_user_similarity(scores(spark, root))
+
+
 def similar_items(spark: SparkSession, root: str) -> DataFrame:
     return recommender.similar_items(scores(spark, root))
 
