@@ -201,10 +201,13 @@ def genre_yearly_hours_all_users(library: DataFrame, genres: DataFrame, catalog:
 def top_developers_by_year(scored: DataFrame, catalog: DataFrame, min_sentiment: int = 1) -> DataFrame:
     """Per year, the three developers whose items released that year got the most
     recommending reviews with sentiment >= ``min_sentiment`` posted that same year."""
+    # Conditional counts instead of filters keep the sentiment scoring after the review
+    # de-duplication (a filter on it would be pushed below).
     per_item_year = (
-        scored.where(F.col("recommend") & (F.col("sentiment_analysis") >= min_sentiment) & F.col("year_posted").isNotNull())
+        scored.where(F.col("year_posted").isNotNull())
         .groupBy("item_id", F.col("year_posted").alias("year"))
-        .agg(F.count(F.lit(1)).alias("c"))
+        .agg(F.count_if(F.col("recommend") & (F.col("sentiment_analysis") >= min_sentiment)).alias("c"))
+        .where(F.col("c") > 0)
     )
     items = catalog.where(F.col("developer").isNotNull() & F.col("year").isNotNull()).select("item_id", "year", "developer")
     counts = (
@@ -226,9 +229,9 @@ def best_developers_lookup(scored: DataFrame, catalog: DataFrame, year: int) ->
 def top_items_developers_by_year(scored: DataFrame, catalog: DataFrame) -> DataFrame:
     """Variant: per release year, the three most recommended items and their developers."""
     counts = (
-        scored.where(F.col("recommend") & (F.col("sentiment_analysis") > 0))
-        .groupBy("item_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        scored.groupBy("item_id")
+        .agg(F.count_if(F.col("recommend") & (F.col("sentiment_analysis") > 0)).alias("n"))
+        .where(F.col("n") > 0)
     )
     year_items = catalog.where(F.col("year").isNotNull()).select("year", "item_id").distinct()
     ranked = top_n_per_group(

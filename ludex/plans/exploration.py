@@ -21,7 +21,9 @@ def _ranked(df: DataFrame, n: int, order: list, columns: list) -> DataFrame:
 
 def top_items_with_names(scored: DataFrame, catalog: DataFrame, condition, count_name: str, n: int = 10) -> DataFrame:
     """The ``n`` catalogue items with the most reviews meeting ``condition``, with names."""
-    counts = scored.where(condition).groupBy("item_id").agg(F.count(F.lit(1)).alias(count_name))
+    # A conditional count rather than a filter: a filter on the sentiment class would be
+    # pushed below the review de-duplication and score every raw element there.
+    counts = scored.groupBy("item_id").agg(F.count_if(condition).alias(count_name)).where(F.col(count_name) > 0)
     named = counts.join(catalog.select("item_id", "item_name"), "item_id")
     order = [F.col(count_name).desc(), F.col("item_id"), F.col("item_name")]
     return _ranked(named, n, order, ["item_id", "item_name", count_name])
