@@ -98,12 +98,15 @@ def user_profile_lookup(spark: SparkSession, library: DataFrame, scored: DataFra
     """Exactly one profile row for ``user_id``; an unknown id gives zeros."""
     key = F.col("user_id") == F.lit(user_id)
     found = user_profile(library.where(key), scored.where(key), catalog)
-    asked = spark.range(1).select(F.lit(user_id).alias("user_id"))
-    return asked.join(found, "user_id", "left").select(
-        "user_id",
-        F.coalesce("spend", F.lit(0.0)).alias("spend"),
-        F.coalesce("recommend_pct", F.lit(0.0)).alias("recommend_pct"),
-        F.coalesce("n_items", F.lit(0).cast("bigint")).alias("n_items"),
+    # The zero row joins the found row (if any) by union; every measure is >= 0.
+    zero = spark.range(1).select(
+        F.lit(user_id).alias("user_id"),
+        F.lit(0.0).alias("spend"),
+        F.lit(0.0).alias("recommend_pct"),
+        F.lit(0).cast("bigint").alias("n_items"),
+    )
+    return found.unionByName(zero).groupBy("user_id").agg(
+        F.max("spend").alias("spend"), F.max("recommend_pct").alias("recommend_pct"), F.max("n_items").alias("n_items")
     )
 
 
@@ -279,12 +282,14 @@ def developer_sentiment(scored: DataFrame, catalog: DataFrame, fold_case: bool =
 def developer_sentiment_lookup(spark: SparkSession, scored: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
     """Exactly one row for ``name`` (any letter case); an unknown developer gives zeros."""
     one = catalog.where(F.lower("developer") == F.lower(F.lit(name)))
-    found = developer_sentiment(scored, one)
-    asked = spark.range(1).select(F.lit(name).alias("developer"), F.lower(F.lit(name)).alias("__key"))
-    return asked.join(found.withColumnRenamed("developer", "__key"), "__key", "left").select(
-        "developer",
-        F.coalesce("negative", F.lit(0).cast("bigint")).alias("negative"),
-        F.coalesce("positive", F.lit(0).cast("bigint")).alias("positive"),
+    found = developer_sentiment(scored, one).select(
+        F.lit(name).alias("developer"), "negative", "positive"
+    )
+    zero = spark.range(1).select(
+        F.lit(name).alias("developer"), F.lit(0).cast("bigint").alias("negative"), F.lit(0).cast("bigint").alias("positive")
+    )
+    return found.unionByName(zero).groupBy("developer").agg(
+        F.max("negative").alias("negative"), F.max("positive").alias("positive")
     )
 
 

@@ -84,3 +84,26 @@ def test_scoring_with_negation_and_booster(spark):
     adjusted = [r.sentiment_analysis for r in score_reviews(clean, lexicon, adjust=True).orderBy("item_id").collect()]
     assert plain == [2, 2, 0, 1, 1, 2]
     assert adjusted == [2, 0, 0, 1, 1, 0]
+
+
+def test_lookups_return_one_row_for_unknown_keys(spark):
+    from ludex import jobs
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.01")
+    assert [tuple(r) for r in jobs.user_profile_lookup(spark, root, user_id="nobody_here").collect()] == [
+        ("nobody_here", 0.0, 0.0, 0)
+    ]
+    assert [tuple(r) for r in jobs.developer_sentiment_lookup(spark, root, name="No Such Studio").collect()] == [
+        ("No Such Studio", 0, 0)
+    ]
+    profile = {r.user_id: r for r in jobs.user_profile(spark, root).collect()}
+    some = sorted(profile)[0]
+    got_profile = jobs.user_profile_lookup(spark, root, user_id=some).first()
+    assert got_profile.user_id == some and got_profile.n_items == profile[some].n_items
+    assert abs(got_profile.spend - profile[some].spend) < 1e-6
+    assert abs(got_profile.recommend_pct - profile[some].recommend_pct) < 1e-9
+    sentiment = {r.developer: r for r in jobs.developer_sentiment(spark, root).collect()}
+    dev = sorted(sentiment)[0]
+    got = jobs.developer_sentiment_lookup(spark, root, name=dev.upper()).first()
+    assert (got.developer, got.negative, got.positive) == (dev.upper(), sentiment[dev].negative, sentiment[dev].positive)
