@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import os
+import sys
+from collections.abc import Iterator
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ludex.operators.latest import latest_rows
 from ludex.plans.api import developer_sentiment
 from ludex.plans.cleaning import clean_reviews_from_groups, grouped_review_elements, parse_review_elements
 from ludex.plans.sentiment import score_reviews
 from ludex.sources.literal_lines import parse_review_lines, rejected_review_lines, valid_review_profiles
-from ludex.streaming.tables import latest_version, version_path
+
 from ludex.tables import REVIEW_LINES_SCHEMA, REVIEW_STRUCT, USER_LIBRARY_SCHEMA, USER_REVIEWS_SCHEMA
 
 
+# The stateful function runs on Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None, name: str) -> None:
     """Process everything that has landed, in micro-batches, then stop."""
     (
@@ -64,34 +73,72 @@ def read_streamed_reviews(spark: SparkSession, out: str) -> DataFrame:
     ).parquet(os.path.join(out, "reviews_nested")).select(*cols)
 
 
-# ---------------------------------------------------------------- latest library snapshot
+# ---------------------------------------------------------------- newest fetch per key
 
-def stream_library_latest(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Keep each user's newest library fetch while crawl rows land in any order.
+NEWEST_STATE_SCHEMA = "newest_micros long"
 
-    The snapshot table is versioned by batch id: batch n merges its rows into version
-    n-1 (newest crawl time per user wins, ties all kept, exact repeats once) and writes
-    version n.  A late fetch older than the stored one changes nothing; a replayed
-    batch rewrites the same version from the same inputs.
+
+def _keep_newest(ts_col: str):
+    """State function: pass on a key's rows only while they are its newest fetch.
+
+    The state holds the newest fetch time seen for the key.  Rows of the batch at the
+    batch's newest time go on when that time is not older than the stored one (equal
+    times are ties and all count); older late rows are dropped.
     """
-    snapshots = os.path.join(out, "snapshot")
 
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        if rows.empty:
+            return
+        times = pd.to_datetime(rows[ts_col])
+        newest = times.max()
+        newest_micros = int(newest.value // 1000)
+        stored = state.get[0] if state.exists else None
+        if stored is not None and newest_micros < stored:
+            return
+        if stored is None or newest_micros > stored:
+            state.update((newest_micros,))
+        yield rows[times == newest].reset_index(drop=True)
+
+    return step
+
+
+def newest_fetches(stream: DataFrame, key: str, ts: str) -> DataFrame:
+    """Rows that were their key's newest fetch when they arrived (state kept in the
+    checkpoint's state store, so restarts keep it)."""
+    return stream.groupBy(key).applyInPandasWithState(
+        _keep_newest(ts), stream.schema, NEWEST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _append_batches(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_rows(batch, "user_id", "crawled_at")
-        prev = latest_version(spark, snapshots, before=batch_id)
-        rows = fresh if prev is None else spark.read.parquet(prev).select(*batch.columns).unionByName(fresh)
-        latest_rows(rows, "user_id", "crawled_at").distinct().write.mode("overwrite").parquet(
-            version_path(snapshots, batch_id)
-        )
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    _run(_file_stream(spark, landing, USER_LIBRARY_SCHEMA, max_files), handle, checkpoint, max_files, "library_latest")
+    return handle
+
+
+# ---------------------------------------------------------------- latest library snapshot
+
+def stream_library_latest(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Keep each user's newest library fetch while crawl rows land in any order.
+
+    A stateful step keeps every user's newest fetch time (in the streaming state
+    store) and passes on only fetches not older than it; each micro-batch of those
+    is written to its own ``batch_id`` folder of the snapshot table, overwriting on
+    replay.  Readers take, per user, the rows of the newest fetch time across the
+    folders (:func:`read_library_snapshot`), so a batch writes only the users it
+    changed and a late older fetch changes nothing.
+    """
+    stream = _file_stream(spark, landing, USER_LIBRARY_SCHEMA, max_files)
+    newest = newest_fetches(stream, "user_id", "crawled_at")
+    _run(newest, _append_batches(os.path.join(out, "snapshot")), checkpoint, max_files, "library_latest")
 
 
 def read_library_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    path = latest_version(spark, os.path.join(out, "snapshot"))
-    if path is None:
-        return spark.createDataFrame([], USER_LIBRARY_SCHEMA)
-    return spark.read.schema(USER_LIBRARY_SCHEMA).parquet(path)
+    path = os.path.join(out, "snapshot")
+    rows = spark.read.schema(USER_LIBRARY_SCHEMA + ", batch_id bigint").parquet(path).drop("batch_id")
+    return latest_rows(rows, "user_id", "crawled_at").distinct()
 
 
 # ---------------------------------------------------------------- developer sentiment
@@ -110,37 +157,26 @@ def stream_developer_sentiment(
 ) -> None:
     """Keep per-developer negative/positive review counts current as review pages land.
 
-    State is each user's newest fetch as raw review elements (a fetch without reviews
-    keeps one empty marker row, so it still replaces older fetches).  Each batch merges
-    into the previous state version and rewrites the per-developer counts from it.
+    As for library snapshots, a stateful step passes on only each user's newest
+    fetches; their review elements (a fetch without reviews keeps one empty marker
+    row, so it still replaces older fetches) are appended per batch.  The counts are
+    read from the newest fetch per user (:func:`read_developer_sentiment`).
     """
-    state_dir, counts_dir = os.path.join(out, "user_reviews_state"), os.path.join(out, "developer_sentiment")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_rows(batch, "user_id", "crawled_at").select(
-            "user_id", "crawled_at", F.explode_outer("reviews").alias("r")
-        )
-        prev = latest_version(spark, state_dir, before=batch_id)
-        rows = fresh if prev is None else spark.read.schema(REVIEW_STATE_SCHEMA).parquet(prev).unionByName(fresh)
-        state = latest_rows(rows, "user_id", "crawled_at")
-        state.write.mode("overwrite").parquet(version_path(state_dir, batch_id))
-        current = spark.read.schema(REVIEW_STATE_SCHEMA).parquet(version_path(state_dir, batch_id))
-        developer_sentiment_from_state(current, catalog, lexicon).write.mode("overwrite").parquet(
-            version_path(counts_dir, batch_id)
-        )
-
-    _run(_file_stream(spark, landing, USER_REVIEWS_SCHEMA, max_files), handle, checkpoint, max_files, "developer_sentiment")
+    stream = _file_stream(spark, landing, USER_REVIEWS_SCHEMA, max_files)
+    newest = newest_fetches(stream, "user_id", "crawled_at").select(
+        "user_id", "crawled_at", F.explode_outer("reviews").alias("r")
+    )
+    _run(newest, _append_batches(os.path.join(out, "user_reviews_state")), checkpoint, max_files, "developer_sentiment")
 
 
 def developer_sentiment_from_state(state: DataFrame, catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
-    elements = parse_review_elements(state.where(F.col("r").isNotNull()).select("user_id", "r"))
+    current = latest_rows(state, "user_id", "crawled_at")
+    elements = parse_review_elements(current.where(F.col("r").isNotNull()).select("user_id", "r"))
     clean = clean_reviews_from_groups(grouped_review_elements(elements))
     return developer_sentiment(score_reviews(clean, lexicon), catalog)
 
 
 def read_developer_sentiment(spark: SparkSession, out: str, catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
-    path = latest_version(spark, os.path.join(out, "developer_sentiment"))
-    if path is None:
-        empty = spark.createDataFrame([], REVIEW_STATE_SCHEMA)
-        return developer_sentiment_from_state(empty, catalog, lexicon)
-    return spark.read.parquet(path).select("developer", "negative", "positive")
+    path = os.path.join(out, "user_reviews_state")
+    state = spark.read.schema(REVIEW_STATE_SCHEMA + ", batch_id bigint").parquet(path).drop("batch_id")
+    return developer_sentiment_from_state(state, catalog, lexicon)
