@@ -367,35 +367,57 @@ def approx_playtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- recommendation
 
+def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back, cutting its lineage.
+
+    Used for tables the recommender reads several times (scores, pair similarities):
+    each later use scans the written Parquet instead of re-running cleaning and
+    scoring, and a lost executor recomputes nothing before this point.
+    """
+    path = os.path.join(new_output_dir(spark, name), name)
+    write_counted(df, path)
+    return spark.read.parquet(path)
+
+
+def _scores_table(spark: SparkSession, root: str) -> DataFrame:
+    return materialise(spark, scores(spark, root), "user_item_scores")
+
+
+def _neighbours(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    s = _scores_table(spark, root)
+    sims = materialise(spark, recommender.user_similarity(s), "user_similarity")
+    return s, materialise(spark, recommender.nearest_users(s, sims), "nearest_users")
+
+
 def user_item_scores(spark: SparkSession, root: str) -> DataFrame:
     return scores(spark, root)
 
 
 def user_similarity(spark: SparkSession, root: str) -> DataFrame:
-    return recommender.user_similarity(scores(spark, root))
+    return recommender.user_similarity(_scores_table(spark, root))
 
 
 def nearest_users(spark: SparkSession, root: str) -> DataFrame:
-    s = scores(spark, root)
-    return recommender.nearest_users(s, recommender.user_similarity(s))
+    s = _scores_table(spark, root)
+    return recommender.nearest_users(s, materialise(spark, recommender.user_similarity(s), "user_similarity"))
 
 
 def recommend_for_user(spark: SparkSession, root: str) -> DataFrame:
-    s = scores(spark, root)
-    return recommender.recommend_for_user(s, recommender.nearest_users(s, recommender.user_similarity(s)))
+    s, near = _neighbours(spark, root)
+    return recommender.recommend_for_user(s, near)
 
 
 def recommend_lookup(spark: SparkSession, root: str, user_id: str = EXAMPLE_REVIEWER) -> DataFrame:
-    s = scores(spark, root)
-    return recommender.recommend_lookup(s, recommender.nearest_users(s, recommender.user_similarity(s)), user_id)
+    s, near = _neighbours(spark, root)
+    return recommender.recommend_lookup(s, near, user_id)
 
 
 def approx_user_similarity(spark: SparkSession, root: str) -> DataFrame:
-    return recommender.approx_user_similarity(scores(spark, root))
+    return recommender.approx_user_similarity(_scores_table(spark, root))
 
 
 def similar_items(spark: SparkSession, root: str) -> DataFrame:
-    return recommender.similar_items(scores(spark, root))
+    return recommender.similar_items(_scores_table(spark, root))
 
 
 # ---------------------------------------------------------------- dump files
