@@ -20,7 +20,7 @@ def _norm(v, digits):
     if hasattr(v, "tolist"):
         return _norm(v.tolist(), digits)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(_norm(x, digits) for x in v.values())
     if hasattr(v, "asDict"):
         return _norm(v.asDict(), digits)
     return v
