@@ -105,3 +105,9 @@ def describe_numeric(df: DataFrame, columns: list[str], table_name: str) -> Data
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def common_columns(a: DataFrame, b: DataFrame) -> list[str]:
+    """Column names present in both frames, in ``a``'s order (metadata only, no job)."""
+    other = set(b.columns)
+    return [c for c in a.columns if c in other]

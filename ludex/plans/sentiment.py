@@ -8,8 +8,10 @@ narrow map over the reviews however long the texts are.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from ludex.functions.text import compound_score, lexicon_tokens, sentiment_class
 
@@ -102,3 +104,24 @@ def score_reviews(clean_reviews: DataFrame, lexicon: DataFrame, adjust: bool = F
         "year_posted",
         sentiment_class(F.col("review"), compound_score(F.col("__sum"))).alias("sentiment_analysis"),
     )
+
+
+def score_reviews_with(clean_reviews: DataFrame, scorer) -> DataFrame:
+    """Score clean reviews with a caller's compound scorer instead of the lexicon.
+
+    ``scorer`` maps a pandas Series of review texts to a Series of compound scores in
+    [-1, 1]; it runs as an Arrow-batched pandas UDF, and the classes follow the same
+    thresholds as :func:`score_reviews`.
+    """
+    @pandas_udf("double")
+    def compound(texts: pd.Series) -> pd.Series:
+        return scorer(texts.fillna("")).astype("float64")
+
+    return clean_reviews.select(
+        "user_id",
+        "posted",
+        "item_id",
+        "recommend",
+        "year_posted",
+        sentiment_class(F.col("review"), compound(F.col("review"))).alias("sentiment_analysis"),
+    )

@@ -107,3 +107,21 @@ def test_lookups_return_one_row_for_unknown_keys(spark):
     dev = sorted(sentiment)[0]
     got = jobs.developer_sentiment_lookup(spark, root, name=dev.upper()).first()
     assert (got.developer, got.negative, got.positive) == (dev.upper(), sentiment[dev].negative, sentiment[dev].positive)
+
+
+def test_caller_supplied_scorer(spark):
+    from ludex.plans.sentiment import score_reviews_with
+
+    rows = [("u", datetime.date(2015, 1, 1), i, True, text, 2015) for i, text in enumerate(["yes", "no", "", "meh"])]
+    clean = spark.createDataFrame(rows, "user_id string, posted date, item_id bigint, recommend boolean, review string, year_posted int")
+    # A made-up scorer for the test: +1 for "yes", -1 for "no", else 0.
+    got = score_reviews_with(clean, lambda s: s.map({"yes": 1.0, "no": -1.0}).fillna(0.0)).orderBy("item_id")
+    assert [r.sentiment_analysis for r in got.collect()] == [2, 0, 1, 1]
+
+
+def test_common_columns(spark):
+    from ludex.operators.profiling import common_columns
+
+    a = spark.createDataFrame([(1, 2, 3)], "x int, y int, z int")
+    b = spark.createDataFrame([(1, 2)], "z int, x int")
+    assert common_columns(a, b) == ["x", "z"]
