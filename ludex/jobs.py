@@ -11,11 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ludex.plans import api, exploration, recommender
 from ludex.plans.batch import (
     export_served_csv as _export_served_csv,
+    write_clean_reviews as _write_clean_reviews,
     library_serving_sample as _serving_sample,
     merge_reviews,
     read_table,
@@ -27,12 +27,8 @@ from ludex.plans.cleaning import (
     clean_catalog as _clean_catalog,
     clean_library as _clean_library,
     clean_reviews as _clean_reviews,
-    clean_reviews_from_groups,
-    grouped_review_elements,
     latest_library_elements,
-    latest_review_elements,
     library_latest_snapshot as _latest_snapshot,
-    review_quality_report,
 )
 from ludex.plans.sentiment import score_reviews
 from ludex.session import new_output_dir
@@ -48,7 +44,6 @@ from ludex.tables import (
     CLEAN_REVIEWS_COLUMNS,
     RAW_TABLES,
     SCORED_REVIEWS_COLUMNS,
-    conform,
     read_raw,
 )
 
@@ -89,10 +84,9 @@ def scores(spark: SparkSession, root: str) -> DataFrame:
 
 def write_clean_reviews(spark: SparkSession, root: str, out: str) -> None:
     """Clean reviews (partitioned by year posted) and the drop report beside them."""
-    groups = grouped_review_elements(latest_review_elements(read_raw(spark, root, "user_reviews"))).persist()
-    write_counted(clean_reviews_from_groups(groups), os.path.join(out, "reviews"), "year_posted")
-    write_counted(review_quality_report(groups), os.path.join(out, "reviews_quality"))
-    groups.unpersist()
+    _write_clean_reviews(
+        spark, read_raw(spark, root, "user_reviews"), os.path.join(out, "reviews"), os.path.join(out, "reviews_quality")
+    )
 
 
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from ludex.operators.sampling import seeded_sample
 from ludex.plans.cleaning import (
+    DROP_REASONS,
+    REVIEW_KEYS,
     catalog_genre,
     clean_catalog,
     clean_library,
     clean_reviews_from_groups,
     grouped_review_elements,
     latest_review_elements,
+    drop_reason,
     parse_review_elements,
-    review_quality_report,
 )
 from ludex.plans.sentiment import score_reviews
 from ludex.sources.served import write_csv
@@ -55,6 +57,28 @@ def read_table(spark: SparkSession, path: str, columns: list[tuple[str, str]]) -
     return conform(spark.read.parquet(path), columns)
 
 
+def write_clean_reviews(spark: SparkSession, user_reviews: DataFrame, reviews_path: str, report_path: str) -> int:
+    """Write clean reviews (partitioned by year posted) and their drop report in one pass.
+
+    The drop reasons are counted as observed metrics of the parsed elements while the
+    clean table is written; repeats are the valid elements minus the rows kept.  No
+    intermediate is cached and nothing is aggregated twice.
+    """
+    elements = latest_review_elements(user_reviews).withColumn("__reason", drop_reason())
+    seen = Observation()
+    observed = elements.observe(
+        seen,
+        *[F.count_if(F.col("__reason") == r).alias(r) for r in DROP_REASONS[:3]],
+        F.count_if(F.col("__reason").isNull()).alias("valid"),
+    )
+    clean = observed.where(F.col("__reason").isNull()).select(*REVIEW_KEYS).distinct()
+    kept = write_counted(clean, reviews_path, "year_posted")
+    m = seen.get
+    counts = [(r, int(m[r])) for r in DROP_REASONS[:3]] + [("repeat", int(m["valid"]) - kept), ("kept", kept)]
+    spark.createDataFrame(counts, "reason string, n bigint").coalesce(1).write.mode("overwrite").parquet(report_path)
+    return kept
+
+
 def library_serving_sample(library: DataFrame, rows: int = SERVING_ROWS, seed: int = SERVING_SEED) -> DataFrame:
     """At most ``rows`` clean library rows in a seeded random order."""
     return seeded_sample(library, rows, seed)
@@ -77,10 +101,7 @@ def refresh_served_tables(
     counts: dict[str, int] = {}
     path = {name: os.path.join(out, name) for name in ("reviews", "items", "catalog", "catalog_genre", "reviews_sa", "items_mini")}
 
-    groups = grouped_review_elements(latest_review_elements(user_reviews)).persist()
-    counts["reviews"] = write_counted(clean_reviews_from_groups(groups), path["reviews"], "year_posted")
-    review_quality_report(groups).write.mode("overwrite").parquet(os.path.join(out, "reviews_quality"))
-    groups.unpersist()
+    counts["reviews"] = write_clean_reviews(spark, user_reviews, path["reviews"], os.path.join(out, "reviews_quality"))
 
     counts["items"] = write_counted(clean_library(user_library), path["items"])
     counts["catalog"] = write_counted(clean_catalog(catalog_raw), path["catalog"], "year")

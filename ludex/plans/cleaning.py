@@ -45,7 +45,8 @@ def parse_review_elements(elements: DataFrame) -> DataFrame:
     )
 
 
-def _drop_reason() -> F.Column:
+def drop_reason() -> F.Column:
+    """First reason a parsed review element is dropped, null when it is kept."""
     return (
         F.when(F.col("posted").isNull(), F.lit("posted_unparsed"))
         .when(F.col("item_id").isNull(), F.lit("item_id_invalid"))
@@ -59,7 +60,7 @@ def grouped_review_elements(elements: DataFrame) -> DataFrame:
     Both the clean table (valid groups) and the quality report (drop counts) come from
     this one aggregate.
     """
-    return elements.groupBy(*REVIEW_KEYS).agg(F.count(F.lit(1)).alias("c")).withColumn("reason", _drop_reason())
+    return elements.groupBy(*REVIEW_KEYS).agg(F.count(F.lit(1)).alias("c")).withColumn("reason", drop_reason())
 
 
 def clean_reviews_from_groups(groups: DataFrame) -> DataFrame:

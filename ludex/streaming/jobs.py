@@ -25,7 +25,7 @@ from ludex.tables import REVIEW_LINES_SCHEMA, REVIEW_STRUCT, USER_LIBRARY_SCHEMA
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None, name: str) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
     """Process everything that has landed, in micro-batches, then stop."""
     (
         stream.writeStream.queryName(name)
@@ -62,7 +62,7 @@ def stream_review_ingest(spark: SparkSession, landing: str, out: str, checkpoint
         rejected_review_lines(parsed).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         parsed.unpersist()
 
-    _run(_file_stream(spark, landing, REVIEW_LINES_SCHEMA, max_files), handle, checkpoint, max_files, "review_ingest")
+    _run(_file_stream(spark, landing, REVIEW_LINES_SCHEMA, max_files), handle, checkpoint, "review_ingest")
 
 
 def read_streamed_reviews(spark: SparkSession, out: str) -> DataFrame:
@@ -132,7 +132,7 @@ def stream_library_latest(spark: SparkSession, landing: str, out: str, checkpoin
     """
     stream = _file_stream(spark, landing, USER_LIBRARY_SCHEMA, max_files)
     newest = newest_fetches(stream, "user_id", "crawled_at")
-    _run(newest, _append_batches(os.path.join(out, "snapshot")), checkpoint, max_files, "library_latest")
+    _run(newest, _append_batches(os.path.join(out, "snapshot")), checkpoint, "library_latest")
 
 
 def read_library_snapshot(spark: SparkSession, out: str) -> DataFrame:
@@ -166,7 +166,7 @@ def stream_developer_sentiment(
     newest = newest_fetches(stream, "user_id", "crawled_at").select(
         "user_id", "crawled_at", F.explode_outer("reviews").alias("r")
     )
-    _run(newest, _append_batches(os.path.join(out, "user_reviews_state")), checkpoint, max_files, "developer_sentiment")
+    _run(newest, _append_batches(os.path.join(out, "user_reviews_state")), checkpoint, "developer_sentiment")
 
 
 def developer_sentiment_from_state(state: DataFrame, catalog: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -15,9 +15,6 @@ from ludex.tables import read_raw
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
-ROOT = None
-
-
 @pytest.fixture(scope="module")
 def root():
     return data_dir("sf0.01")

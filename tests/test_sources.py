@@ -3,8 +3,6 @@
 import datetime
 import os
 
-from pyspark.sql import functions as F
-
 from ludex.session import new_output_dir
 from ludex.sources.literal_lines import parse_library_profile, parse_review_lines, parse_review_profile
 from ludex.sources.served import read_catalog_json, read_served_csv, write_csv
