@@ -47,11 +47,12 @@ from ludex.tables import (
     read_raw,
 )
 
-EXAMPLE_DEVELOPER = "Valve"
-EXAMPLE_USER = "76561197970982479"
+# Example keys for the lookups (any key may be passed instead).
+EXAMPLE_DEVELOPER = "Doozmi Labs"
+EXAMPLE_USER = "70000000000000042"
 EXAMPLE_GENRE = "Action"
 EXAMPLE_YEAR = 2015
-EXAMPLE_REVIEWER = "js41637"
+EXAMPLE_REVIEWER = "70000000000000042"
 
 
 # ---------------------------------------------------------------- derived inputs
