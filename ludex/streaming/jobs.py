@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 from collections.abc import Iterator
 
@@ -76,6 +77,8 @@ def read_streamed_reviews(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- newest fetch per key
 
 NEWEST_STATE_SCHEMA = "newest_micros long"
+# Batch folders are folded into a compacted base every this many micro-batches.
+COMPACT_EVERY = 20
 
 
 def _keep_newest(ts_col: str):
@@ -111,16 +114,71 @@ def newest_fetches(stream: DataFrame, key: str, ts: str) -> DataFrame:
     )
 
 
-def _append_batches(out: str):
+def _append_batches(out: str, key: str, ts: str, schema: str, every: int):
+    """Write each micro-batch to its own ``batch_id`` folder; every ``every`` batches
+    fold everything so far into a compacted base as well."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        if every and batch_id % every == every - 1:
+            compact(batch.sparkSession, out, key, ts, schema, upto=batch_id)
 
     return handle
 
 
+COMPACTED = "_compacted"
+UPTO = re.compile(r"^upto=(\d+)$")
+
+
+def _latest_compaction(spark: SparkSession, out: str) -> int | None:
+    """Newest complete compacted base of ``out`` (its last folded batch id)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{out}/{COMPACTED}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        m = UPTO.match(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(m.group(1)))
+    return max(done) if done else None
+
+
+def current_rows(spark: SparkSession, out: str, key: str, ts: str, schema: str) -> DataFrame:
+    """Each key's newest rows: the compacted base plus batch folders after it."""
+    upto = _latest_compaction(spark, out)
+    deltas = spark.read.schema(schema + ", batch_id bigint").parquet(out)
+    if upto is not None:
+        base = spark.read.schema(schema).parquet(f"{out}/{COMPACTED}/upto={upto}")
+        rows = base.unionByName(deltas.where(F.col("batch_id") > upto).drop("batch_id"))
+    else:
+        rows = deltas.drop("batch_id")
+    return latest_rows(rows, key, ts).distinct()
+
+
+def compact(spark: SparkSession, out: str, key: str, ts: str, schema: str, upto: int) -> None:
+    """Fold batch folders up to ``upto`` (and any earlier base) into a new base."""
+    prev = _latest_compaction(spark, out)
+    deltas = spark.read.schema(schema + ", batch_id bigint").parquet(out).where(F.col("batch_id") <= upto)
+    if prev is not None:
+        deltas = deltas.where(F.col("batch_id") > prev)
+        rows = spark.read.schema(schema).parquet(f"{out}/{COMPACTED}/upto={prev}").unionByName(deltas.drop("batch_id"))
+    else:
+        rows = deltas.drop("batch_id")
+    latest_rows(rows, key, ts).distinct().write.mode("overwrite").parquet(f"{out}/{COMPACTED}/upto={upto}")
+
+
 # ---------------------------------------------------------------- latest library snapshot
 
-def stream_library_latest(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
+def stream_library_latest(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
     """Keep each user's newest library fetch while crawl rows land in any order.
 
     A stateful step keeps every user's newest fetch time (in the streaming state
@@ -132,13 +190,12 @@ def stream_library_latest(spark: SparkSession, landing: str, out: str, checkpoin
     """
     stream = _file_stream(spark, landing, USER_LIBRARY_SCHEMA, max_files)
     newest = newest_fetches(stream, "user_id", "crawled_at")
-    _run(newest, _append_batches(os.path.join(out, "snapshot")), checkpoint, "library_latest")
+    handler = _append_batches(os.path.join(out, "snapshot"), "user_id", "crawled_at", USER_LIBRARY_SCHEMA, compact_every)
+    _run(newest, handler, checkpoint, "library_latest")
 
 
 def read_library_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    path = os.path.join(out, "snapshot")
-    rows = spark.read.schema(USER_LIBRARY_SCHEMA + ", batch_id bigint").parquet(path).drop("batch_id")
-    return latest_rows(rows, "user_id", "crawled_at").distinct()
+    return current_rows(spark, os.path.join(out, "snapshot"), "user_id", "crawled_at", USER_LIBRARY_SCHEMA)
 
 
 # ---------------------------------------------------------------- developer sentiment
@@ -154,6 +211,7 @@ def stream_developer_sentiment(
     out: str,
     checkpoint: str,
     max_files: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Keep per-developer negative/positive review counts current as review pages land.
 
@@ -166,17 +224,16 @@ def stream_developer_sentiment(
     newest = newest_fetches(stream, "user_id", "crawled_at").select(
         "user_id", "crawled_at", F.explode_outer("reviews").alias("r")
     )
-    _run(newest, _append_batches(os.path.join(out, "user_reviews_state")), checkpoint, "developer_sentiment")
+    handler = _append_batches(os.path.join(out, "user_reviews_state"), "user_id", "crawled_at", REVIEW_STATE_SCHEMA, compact_every)
+    _run(newest, handler, checkpoint, "developer_sentiment")
 
 
-def developer_sentiment_from_state(state: DataFrame, catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
-    current = latest_rows(state, "user_id", "crawled_at")
+def developer_sentiment_from_state(current: DataFrame, catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
     elements = parse_review_elements(current.where(F.col("r").isNotNull()).select("user_id", "r"))
     clean = clean_reviews_from_groups(grouped_review_elements(elements))
     return developer_sentiment(score_reviews(clean, lexicon), catalog)
 
 
 def read_developer_sentiment(spark: SparkSession, out: str, catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
-    path = os.path.join(out, "user_reviews_state")
-    state = spark.read.schema(REVIEW_STATE_SCHEMA + ", batch_id bigint").parquet(path).drop("batch_id")
-    return developer_sentiment_from_state(state, catalog, lexicon)
+    current = current_rows(spark, os.path.join(out, "user_reviews_state"), "user_id", "crawled_at", REVIEW_STATE_SCHEMA)
+    return developer_sentiment_from_state(current, catalog, lexicon)

@@ -51,3 +51,16 @@ def test_library_latest_ignores_late_older_fetches(spark):
     got = stream_jobs.read_library_snapshot(spark, out).collect()
     expected = library_latest_snapshot(lib).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+
+
+def test_library_latest_with_compaction_after_every_batch(spark):
+    lib = spark.read.parquet(os.path.join(data_dir("sf0.001"), "user_library.parquet"))
+    folder = new_output_dir(spark, "test_stream_library_compact")
+    landing = os.path.join(folder, "landing")
+    lib.repartition(4, F.xxhash64(*lib.columns)).write.parquet(landing)
+    out, checkpoint = os.path.join(folder, "out"), os.path.join(folder, "checkpoint")
+    stream_jobs.stream_library_latest(spark, landing, out, checkpoint, max_files=1, compact_every=1)
+    assert os.path.isdir(os.path.join(out, "snapshot", "_compacted"))
+    got = stream_jobs.read_library_snapshot(spark, out).collect()
+    expected = library_latest_snapshot(lib).collect()
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
