@@ -324,6 +324,10 @@ def price_histogram_low(spark: SparkSession, root: str) -> DataFrame:
     return exploration.price_histogram_low(catalog(spark, root))
 
 
+def price_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.price_by_year(catalog(spark, root))
+
+
 def library_size_histogram_auto(spark: SparkSession, root: str) -> DataFrame:
     return exploration.library_size_histogram_auto(library(spark, root))
 

@@ -165,3 +165,23 @@ def approx_playtime_quantiles(library: DataFrame, accuracy: int = 10_000) -> Dat
     return q.select(F.posexplode("q").alias("i", "value")).select(
         points[F.col("i")].cast("double").alias("p"), F.col("value").cast("bigint").alias("value")
     )
+
+
+def price_by_year(catalog: DataFrame) -> DataFrame:
+    """Per release year: items, share of free items (%) and exact price quartiles.
+
+    Prices include imputed ones; quartiles interpolate linearly between order
+    statistics.  Years that are unknown are left out.
+    """
+    return catalog.where(F.col("year").isNotNull()).groupBy(F.col("year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_items"),
+        (F.lit(100.0) * F.count_if(F.col("price") == 0) / F.count(F.lit(1))).alias("free_pct"),
+        F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+    ).select(
+        "year",
+        "n_items",
+        "free_pct",
+        F.col("q")[0].alias("price_q25"),
+        F.col("q")[1].alias("price_median"),
+        F.col("q")[2].alias("price_q75"),
+    )
