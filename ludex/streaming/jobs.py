@@ -66,8 +66,16 @@ def stream_review_ingest(spark: SparkSession, landing: str, out: str, checkpoint
     _run(_file_stream(spark, landing, REVIEW_LINES_SCHEMA, max_files), handle, checkpoint, "review_ingest")
 
 
+REVIEW_NESTED_SCHEMA = (
+    f"source_file string, line_no bigint, landed_at timestamp_ntz, user_id string, user_url string, "
+    f"reviews array<{REVIEW_STRUCT}>"
+)
+
+
 def read_streamed_reviews(spark: SparkSession, out: str) -> DataFrame:
     cols = ["source_file", "line_no", "landed_at", "user_id", "user_url", "reviews"]
+    if not _exists(spark, os.path.join(out, "reviews_nested")):
+        return spark.createDataFrame([], REVIEW_NESTED_SCHEMA)
     return spark.read.schema(
         f"source_file string, line_no bigint, landed_at timestamp_ntz, user_id string, user_url string, "
         f"reviews array<{REVIEW_STRUCT}>, batch_id bigint"
@@ -126,6 +134,12 @@ def _append_batches(out: str, key: str, ts: str, schema: str, every: int):
     return handle
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 COMPACTED = "_compacted"
 UPTO = re.compile(r"^upto=(\d+)$")
 
@@ -147,6 +161,8 @@ def _latest_compaction(spark: SparkSession, out: str) -> int | None:
 
 def current_rows(spark: SparkSession, out: str, key: str, ts: str, schema: str) -> DataFrame:
     """Each key's newest rows: the compacted base plus batch folders after it."""
+    if not _exists(spark, out):
+        return spark.createDataFrame([], schema)
     upto = _latest_compaction(spark, out)
     deltas = spark.read.schema(schema + ", batch_id bigint").parquet(out)
     if upto is not None:

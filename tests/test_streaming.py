@@ -64,3 +64,9 @@ def test_library_latest_with_compaction_after_every_batch(spark):
     got = stream_jobs.read_library_snapshot(spark, out).collect()
     expected = library_latest_snapshot(lib).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+
+
+def test_readers_before_anything_landed(spark):
+    folder = new_output_dir(spark, "test_stream_empty")
+    assert stream_jobs.read_streamed_reviews(spark, folder).count() == 0
+    assert stream_jobs.read_library_snapshot(spark, folder).count() == 0
