@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludex.plans import api, exploration, recommender
 from ludex.plans.batch import (
@@ -31,18 +32,16 @@ from ludex.plans.cleaning import (
     library_latest_snapshot as _latest_snapshot,
 )
 from ludex.plans.sentiment import score_reviews
-from ludex.session import new_output_dir
-from ludex.sources.literal_lines import (
-    parse_review_lines,
-    rejected_review_lines,
-    valid_review_profiles,
-)
+from ludex.session import new_output_dir, path_exists
+from ludex.sources.literal_lines import parse_review_lines
 from ludex.tables import (
     CATALOG_GENRE_COLUMNS,
     CLEAN_CATALOG_COLUMNS,
     CLEAN_LIBRARY_COLUMNS,
     CLEAN_REVIEWS_COLUMNS,
+    ITEM_STRUCT,
     RAW_TABLES,
+    REVIEW_STRUCT,
     SCORED_REVIEWS_COLUMNS,
     read_raw,
 )
@@ -55,6 +54,15 @@ EXAMPLE_YEAR = 2015
 EXAMPLE_REVIEWER = "70000000000000042"
 
 
+REVIEW_NESTED_SCHEMA = (
+    f"source_file string, line_no bigint, landed_at timestamp_ntz, user_id string, user_url string, "
+    f"reviews array<{REVIEW_STRUCT}>"
+)
+LIBRARY_NESTED_SCHEMA = (
+    f"user_id string, items_count bigint, platform_id string, user_url string, items array<{ITEM_STRUCT}>"
+)
+
+
 # ---------------------------------------------------------------- derived inputs
 
 def reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -166,24 +174,46 @@ def export_served_csv(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- review dump ingest and merge
 
+def write_split(df: DataFrame, out: str) -> None:
+    """Write parsed lines once, split by ``outcome`` (valid / rejected) into partitions."""
+    df.write.mode("overwrite").partitionBy("outcome").parquet(out)
+
+
 def write_review_dump(spark: SparkSession, lines: DataFrame, out: str) -> str:
-    """Parse dump lines once; write the nested review table and the quarantine."""
-    parsed = parse_review_lines(lines).persist()
-    nested = os.path.join(out, "reviews_nested")
-    write_counted(valid_review_profiles(parsed), nested)
-    write_counted(rejected_review_lines(parsed), os.path.join(out, "quarantine"))
-    parsed.unpersist()
-    return nested
+    """Parse dump lines once and write, in the same pass, the nested review table
+    (``outcome=valid``) and the quarantine of rejected lines with file, line number,
+    raw bytes and reason (``outcome=rejected``).  Returns the nested table's folder."""
+    parsed = parse_review_lines(lines)
+    valid = F.col("reason").isNull()
+    split = parsed.select(
+        "source_file",
+        "line_no",
+        "landed_at",
+        "user_id",
+        "user_url",
+        "reviews",
+        F.when(~valid, F.col("raw")).alias("raw"),
+        "reason",
+        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+    write_split(split, os.path.join(out, "review_lines_parsed"))
+    return os.path.join(out, "review_lines_parsed", "outcome=valid")
+
+
+def read_review_dump(spark: SparkSession, nested: str) -> DataFrame:
+    if not path_exists(spark, nested):
+        return spark.createDataFrame([], REVIEW_NESTED_SCHEMA)
+    return spark.read.parquet(nested).select("source_file", "line_no", "landed_at", "user_id", "user_url", "reviews")
 
 
 def ingest_review_dump(spark: SparkSession, root: str) -> DataFrame:
     out = new_output_dir(spark, "ingest_review_dump")
-    return spark.read.parquet(write_review_dump(spark, read_raw(spark, root, "review_lines"), out))
+    return read_review_dump(spark, write_review_dump(spark, read_raw(spark, root, "review_lines"), out))
 
 
 def upsert_reviews(spark: SparkSession, root: str) -> DataFrame:
     out = new_output_dir(spark, "upsert_reviews")
-    nested = spark.read.parquet(write_review_dump(spark, read_raw(spark, root, "review_lines"), out))
+    nested = read_review_dump(spark, write_review_dump(spark, read_raw(spark, root, "review_lines"), out))
     old = reviews(spark, root)
     merged = os.path.join(out, "reviews")
     write_counted(merge_reviews(old, nested), merged, "year_posted")
@@ -422,15 +452,30 @@ def similar_items(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- dump files
 
 def ingest_library_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """Parse UTF-8 library dump text under ``path``; write the nested table and the quarantine."""
-    from ludex.sources.literal_lines import parse_library_lines, rejected_library_lines, valid_library_profiles
-
-    out = new_output_dir(spark, "ingest_library_dump")
-    parsed = parse_library_lines(spark, path).persist()
-    write_counted(valid_library_profiles(parsed), os.path.join(out, "library_nested"))
-    write_counted(rejected_library_lines(parsed), os.path.join(out, "quarantine"))
-    parsed.unpersist()
-    return spark.read.parquet(os.path.join(out, "library_nested"))
+    """Parse UTF-8 library dump text under ``path``; in one pass write the nested table
+    (``outcome=valid``) and the quarantine with line text and reason (``outcome=rejected``)."""
+    from ludex.sources.literal_lines import parse_library_lines
+
+    out = os.path.join(new_output_dir(spark, "ingest_library_dump"), "library_lines_parsed")
+    parsed = parse_library_lines(spark, path)
+    valid = F.col("reason").isNull()
+    write_split(
+        parsed.select(
+            "user_id",
+            "items_count",
+            "platform_id",
+            "user_url",
+            "items",
+            F.when(~valid, F.col("line")).alias("line"),
+            "reason",
+            F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"),
+        ),
+        out,
+    )
+    valid_dir = os.path.join(out, "outcome=valid")
+    if not path_exists(spark, valid_dir):
+        return spark.createDataFrame([], LIBRARY_NESTED_SCHEMA)
+    return spark.read.parquet(valid_dir).select("user_id", "items_count", "platform_id", "user_url", "items")
 
 
 def read_catalog_json_files(spark: SparkSession, path: str) -> DataFrame:

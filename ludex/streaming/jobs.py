@@ -17,6 +17,7 @@ from ludex.operators.latest import latest_rows
 from ludex.plans.api import developer_sentiment
 from ludex.plans.cleaning import clean_reviews_from_groups, grouped_review_elements, parse_review_elements
 from ludex.plans.sentiment import score_reviews
+from ludex.session import path_exists
 from ludex.sources.literal_lines import parse_review_lines, rejected_review_lines, valid_review_profiles
 
 from ludex.tables import REVIEW_LINES_SCHEMA, REVIEW_STRUCT, USER_LIBRARY_SCHEMA, USER_REVIEWS_SCHEMA
@@ -74,7 +75,7 @@ REVIEW_NESTED_SCHEMA = (
 
 def read_streamed_reviews(spark: SparkSession, out: str) -> DataFrame:
     cols = ["source_file", "line_no", "landed_at", "user_id", "user_url", "reviews"]
-    if not _exists(spark, os.path.join(out, "reviews_nested")):
+    if not path_exists(spark, os.path.join(out, "reviews_nested")):
         return spark.createDataFrame([], REVIEW_NESTED_SCHEMA)
     return spark.read.schema(
         f"source_file string, line_no bigint, landed_at timestamp_ntz, user_id string, user_url string, "
@@ -134,12 +135,6 @@ def _append_batches(out: str, key: str, ts: str, schema: str, every: int):
     return handle
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 COMPACTED = "_compacted"
 UPTO = re.compile(r"^upto=(\d+)$")
 
@@ -161,7 +156,7 @@ def _latest_compaction(spark: SparkSession, out: str) -> int | None:
 
 def current_rows(spark: SparkSession, out: str, key: str, ts: str, schema: str) -> DataFrame:
     """Each key's newest rows: the compacted base plus batch folders after it."""
-    if not _exists(spark, out):
+    if not path_exists(spark, out):
         return spark.createDataFrame([], schema)
     upto = _latest_compaction(spark, out)
     deltas = spark.read.schema(schema + ", batch_id bigint").parquet(out)
