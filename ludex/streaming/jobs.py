@@ -18,7 +18,7 @@ from ludex.plans.api import developer_sentiment
 from ludex.plans.cleaning import clean_reviews_from_groups, grouped_review_elements, parse_review_elements
 from ludex.plans.sentiment import score_reviews
 from ludex.session import path_exists
-from ludex.sources.literal_lines import parse_review_lines, rejected_review_lines, valid_review_profiles
+from ludex.sources.literal_lines import parse_review_lines
 
 from ludex.tables import REVIEW_LINES_SCHEMA, REVIEW_STRUCT, USER_LIBRARY_SCHEMA, USER_REVIEWS_SCHEMA
 
@@ -51,18 +51,28 @@ def _file_stream(spark: SparkSession, landing: str, schema: str, max_files: int
 def stream_review_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
     """Parse review dump lines as their files land.
 
-    Valid profiles append to ``out/reviews_nested`` and rejected lines to
-    ``out/quarantine``, each micro-batch in its own ``batch_id=<n>`` folder written with
-    overwrite: a batch replayed after a crash replaces its earlier partial output, so
-    nothing is lost or written twice.
+    Each micro-batch is parsed once and written in one pass to
+    ``out/review_lines_parsed/batch_id=<n>``, split into ``outcome=valid`` (the nested
+    review table) and ``outcome=rejected`` (quarantine with file, line number, raw
+    bytes and reason).  The batch folder is written with overwrite: a batch replayed
+    after a crash replaces its earlier partial output, so nothing is lost or doubled.
     """
-    nested, quarantine = os.path.join(out, "reviews_nested"), os.path.join(out, "quarantine")
+    parsed_dir = os.path.join(out, "review_lines_parsed")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_review_lines(batch).persist()
-        valid_review_profiles(parsed).write.mode("overwrite").parquet(f"{nested}/batch_id={batch_id}")
-        rejected_review_lines(parsed).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        parsed.unpersist()
+        parsed = parse_review_lines(batch)
+        valid = F.col("reason").isNull()
+        parsed.select(
+            "source_file",
+            "line_no",
+            "landed_at",
+            "user_id",
+            "user_url",
+            "reviews",
+            F.when(~valid, F.col("raw")).alias("raw"),
+            "reason",
+            F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"),
+        ).write.mode("overwrite").partitionBy("outcome").parquet(f"{parsed_dir}/batch_id={batch_id}")
 
     _run(_file_stream(spark, landing, REVIEW_LINES_SCHEMA, max_files), handle, checkpoint, "review_ingest")
 
@@ -74,13 +84,27 @@ REVIEW_NESTED_SCHEMA = (
 
 
 def read_streamed_reviews(spark: SparkSession, out: str) -> DataFrame:
-    cols = ["source_file", "line_no", "landed_at", "user_id", "user_url", "reviews"]
-    if not path_exists(spark, os.path.join(out, "reviews_nested")):
+    parsed_dir = os.path.join(out, "review_lines_parsed")
+    if not path_exists(spark, parsed_dir):
         return spark.createDataFrame([], REVIEW_NESTED_SCHEMA)
-    return spark.read.schema(
-        f"source_file string, line_no bigint, landed_at timestamp_ntz, user_id string, user_url string, "
-        f"reviews array<{REVIEW_STRUCT}>, batch_id bigint"
-    ).parquet(os.path.join(out, "reviews_nested")).select(*cols)
+    cols = ["source_file", "line_no", "landed_at", "user_id", "user_url", "reviews"]
+    return (
+        spark.read.schema(REVIEW_NESTED_SCHEMA + ", raw binary, reason string, batch_id bigint, outcome string")
+        .parquet(parsed_dir)
+        .where(F.col("outcome") == "valid")
+        .select(*cols)
+    )
+
+
+def read_streamed_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    parsed_dir = os.path.join(out, "review_lines_parsed")
+    schema = REVIEW_NESTED_SCHEMA + ", raw binary, reason string, batch_id bigint, outcome string"
+    if not path_exists(spark, parsed_dir):
+        return spark.createDataFrame([], schema).select("source_file", "line_no", "raw", "reason")
+    return (
+        spark.read.schema(schema).parquet(parsed_dir).where(F.col("outcome") == "rejected")
+        .select("source_file", "line_no", "raw", "reason")
+    )
 
 
 # ---------------------------------------------------------------- newest fetch per key

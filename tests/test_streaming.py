@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ludex.operators.latest import latest_rows
 from ludex.plans.cleaning import library_latest_snapshot
 from ludex.session import new_output_dir
-from ludex.sources.literal_lines import parse_review_lines, valid_review_profiles
+from ludex.sources.literal_lines import parse_review_lines, rejected_review_lines, valid_review_profiles
 from ludex.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -35,6 +35,9 @@ def test_review_ingest_survives_restart(spark):
     got = stream_jobs.read_streamed_reviews(spark, out).collect()
     expected = valid_review_profiles(parse_review_lines(lines)).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+    quarantined = stream_jobs.read_streamed_quarantine(spark, out).collect()
+    rejected = rejected_review_lines(parse_review_lines(lines)).collect()
+    assert_same_rows([tuple(r) for r in quarantined], [tuple(r) for r in rejected])
 
 
 def test_library_latest_ignores_late_older_fetches(spark):
