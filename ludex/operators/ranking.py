@@ -22,3 +22,15 @@ def top_n_per_group(
     """The first ``n`` rows of every group by ``order``; Spark plans a group limit."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def first_rows(df: DataFrame, n: int, by: list[str]) -> DataFrame:
+    """The first ``n`` rows in the order of ``by`` (e.g. a dump line number); repeatable,
+    unlike a bare ``limit``."""
+    return df.orderBy(*by).limit(n)
+
+
+def last_rows(df: DataFrame, n: int, by: list[str]) -> DataFrame:
+    """The last ``n`` rows in the order of ``by``, returned in that order."""
+    tail = df.orderBy(*[F.col(c).desc() for c in by]).limit(n)
+    return tail.orderBy(*by)

@@ -57,3 +57,11 @@ def test_describe_numeric_exact_quartiles(spark):
     assert (r["count"], r["q25"], r["median"], r["q75"], r["min"], r["max"]) == (4, 1.75, 2.5, 4.75, 1.0, 10.0)
     one = describe_numeric(spark.createDataFrame([(5,)], "v bigint"), ["v"], "t").first()
     assert one["std"] is None
+
+
+def test_first_and_last_rows_follow_the_order(spark):
+    from ludex.operators.ranking import first_rows, last_rows
+
+    df = spark.createDataFrame([(i, f"line {i}") for i in (5, 3, 9, 1, 7)], "line_no bigint, text string")
+    assert [r.line_no for r in first_rows(df, 2, ["line_no"]).collect()] == [1, 3]
+    assert [r.line_no for r in last_rows(df, 2, ["line_no"]).collect()] == [7, 9]
