@@ -19,10 +19,9 @@ from ludex.plans.cleaning import (
     catalog_genre,
     clean_catalog,
     clean_library,
-    clean_reviews_from_groups,
-    grouped_review_elements,
-    latest_review_elements,
+    clean_review_rows,
     drop_reason,
+    latest_review_elements,
     parse_review_elements,
 )
 from ludex.plans.sentiment import score_reviews
@@ -146,8 +145,6 @@ def merge_reviews(old: DataFrame, new_profiles: DataFrame) -> DataFrame:
     that pair are replaced.  Independent of line order; merging twice is a no-op.
     """
     latest = latest_rows(new_profiles.select("user_id", "reviews", "landed_at"), "user_id", "landed_at")
-    fresh = clean_reviews_from_groups(
-        grouped_review_elements(parse_review_elements(latest.select("user_id", F.explode("reviews").alias("r"))))
-    )
+    fresh = clean_review_rows(parse_review_elements(latest.select("user_id", F.explode("reviews").alias("r"))))
     kept = old.join(fresh.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
     return kept.unionByName(fresh).distinct()

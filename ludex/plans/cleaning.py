@@ -67,12 +67,20 @@ def clean_reviews_from_groups(groups: DataFrame) -> DataFrame:
     return groups.where(F.col("reason").isNull()).select(*REVIEW_KEYS)
 
 
+def clean_review_rows(elements: DataFrame) -> DataFrame:
+    """Parsed elements minus rows with a null date, item id or text, then minus repeats.
+
+    The drops happen before the de-duplication shuffle, so dropped rows never move.
+    """
+    return elements.where(drop_reason().isNull()).select(*REVIEW_KEYS).distinct()
+
+
 def clean_reviews(user_reviews: DataFrame) -> DataFrame:
     """One typed, de-duplicated row per review of each user's latest fetch.
 
     Rows whose date, item id or text is null are dropped, then exact repeats.
     """
-    return clean_reviews_from_groups(grouped_review_elements(latest_review_elements(user_reviews)))
+    return clean_review_rows(latest_review_elements(user_reviews))
 
 
 def review_quality_report(groups: DataFrame) -> DataFrame:

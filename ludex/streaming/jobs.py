@@ -15,7 +15,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ludex.operators.latest import latest_rows
 from ludex.plans.api import developer_sentiment
-from ludex.plans.cleaning import clean_reviews_from_groups, grouped_review_elements, parse_review_elements
+from ludex.plans.cleaning import clean_review_rows, parse_review_elements
 from ludex.plans.sentiment import score_reviews
 from ludex.session import path_exists
 from ludex.sources.literal_lines import parse_review_lines
@@ -265,7 +265,7 @@ def stream_developer_sentiment(
 
 def developer_sentiment_from_state(current: DataFrame, catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
     elements = parse_review_elements(current.where(F.col("r").isNotNull()).select("user_id", "r"))
-    clean = clean_reviews_from_groups(grouped_review_elements(elements))
+    clean = clean_review_rows(elements)
     return developer_sentiment(score_reviews(clean, lexicon), catalog)
 
 
