@@ -33,9 +33,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
     spark.sparkContext.setLogLevel("ERROR")
     if not shared_dir_setting(spark):
         # Local runs only: a fresh private folder stands in for the cluster's shared one.
-        folder = tempfile.mkdtemp(prefix="ludex-shared-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ludex-shared-"))
     return spark
 
 
@@ -44,15 +42,26 @@ def shared_dir_setting(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if value:
+        return value
+    # Set on the running context (a core setting cannot change on the session).
+    return spark.sparkContext.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for written tables.
+
+    On a cluster it must be named by ``spark.checkpoint.dir``.  Only a ``local[...]``
+    session without the setting gets a fresh private folder (set on the session), as
+    every task there runs on the same machine.
+    """
     folder = shared_dir_setting(spark)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ludex-shared-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
