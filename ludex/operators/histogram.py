@@ -77,13 +77,14 @@ def binned_density(values: DataFrame, column: str, grid_points: int = 200, fine_
     spark = values.sparkSession
     v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     stats = v.agg(
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-        F.stddev_samp("v").alias("sd"),
-    )
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
-    total, sd = stats.select("n").scalar(), stats.select("sd").scalar()
+        F.struct(
+            F.min("v").alias("lo"),
+            F.max("v").alias("hi"),
+            F.count(F.lit(1)).alias("n"),
+            F.stddev_samp("v").alias("sd"),
+        )
+    ).scalar()
+    lo, hi, total, sd = stats["lo"], stats["hi"], stats["n"], stats["sd"]
     span = F.greatest(hi - lo, F.lit(1e-9))
     fine_w = span / F.lit(float(fine_bins))
     centres = (
