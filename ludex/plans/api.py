@@ -175,6 +175,7 @@ def genre_player_lookup(library: DataFrame, genres: DataFrame, genre: str) -> Da
 
 
 def list_genres(genres: DataFrame) -> DataFrame:
+    """Genre values the genre queries accept (exact text, case-sensitive)."""
     return genres.select("genre").distinct()
 
 
@@ -223,6 +224,7 @@ def top_developers_by_year(scored: DataFrame, catalog: DataFrame, min_sentiment:
 
 
 def best_developers_lookup(scored: DataFrame, catalog: DataFrame, year: int) -> DataFrame:
+    """The three best developers of one year (no rows for a year without matches)."""
     one = top_developers_by_year(
         scored.where(F.col("year_posted") == year), catalog.where(F.col("year") == year)
     )
