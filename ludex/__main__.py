@@ -13,6 +13,7 @@ from ludex.session import local_session
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs."""
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -22,6 +23,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str]) -> int:
+    """Command-line entry point."""
     if not argv or argv[0] == "list":
         print("\n".join(job_names()))
         return 0

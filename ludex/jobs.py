@@ -66,26 +66,32 @@ LIBRARY_NESTED_SCHEMA = (
 # ---------------------------------------------------------------- derived inputs
 
 def reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Clean reviews (lazy): latest fetch per user, parsed dates, drops and repeats removed."""
     return _clean_reviews(read_raw(spark, root, "user_reviews"))
 
 
 def library(spark: SparkSession, root: str) -> DataFrame:
+    """Clean library (lazy): latest snapshot per user, one row per owned item with playtime."""
     return _clean_library(read_raw(spark, root, "user_library"))
 
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Clean catalogue (lazy): typed and median-imputed prices, release year, keep-first."""
     return _clean_catalog(read_raw(spark, root, "catalog_raw"))
 
 
 def genres(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue expanded to one row per listed genre (lazy)."""
     return _catalog_genre(catalog(spark, root))
 
 
 def scored(spark: SparkSession, root: str, adjust: bool = False) -> DataFrame:
+    """Clean reviews with the review text replaced by its sentiment class (lazy)."""
     return score_reviews(reviews(spark, root), read_raw(spark, root, "sentiment_lexicon"), adjust=adjust)
 
 
 def scores(spark: SparkSession, root: str) -> DataFrame:
+    """Mean sentiment per (user, item): the recommender's sparse score matrix (lazy)."""
     return recommender.user_item_scores(scored(spark, root))
 
 
@@ -99,46 +105,54 @@ def write_clean_reviews(spark: SparkSession, root: str, out: str) -> None:
 
 
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean review table (by year posted) with its drop report; return it."""
     out = new_output_dir(spark, "clean_reviews")
     write_clean_reviews(spark, root, out)
     return read_table(spark, os.path.join(out, "reviews"), CLEAN_REVIEWS_COLUMNS)
 
 
 def review_date_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Review elements lost in cleaning, counted by first reason, written next to the clean reviews."""
     out = new_output_dir(spark, "clean_reviews")
     write_clean_reviews(spark, root, out)
     return spark.read.parquet(os.path.join(out, "reviews_quality")).select("reason", "n")
 
 
 def clean_library(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean library table and return it."""
     out = os.path.join(new_output_dir(spark, "clean_library"), "items")
     write_counted(library(spark, root), out)
     return read_table(spark, out, CLEAN_LIBRARY_COLUMNS)
 
 
 def clean_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean catalogue (partitioned by release year) and return it."""
     out = os.path.join(new_output_dir(spark, "clean_catalog"), "catalog")
     write_counted(catalog(spark, root), out, "year")
     return read_table(spark, out, CLEAN_CATALOG_COLUMNS)
 
 
 def catalog_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Write the one-row-per-genre catalogue and return it."""
     out = os.path.join(new_output_dir(spark, "catalog_genre"), "catalog_genre")
     write_counted(genres(spark, root), out)
     return read_table(spark, out, CATALOG_GENRE_COLUMNS)
 
 
 def score_review_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Write the scored review table the API serves and return it."""
     out = os.path.join(new_output_dir(spark, "score_review_sentiment"), "reviews_sa")
     write_counted(scored(spark, root), out)
     return read_table(spark, out, SCORED_REVIEWS_COLUMNS)
 
 
 def sentiment_negation_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    """Scored reviews where boosters and negations before a word change its weight."""
     return scored(spark, root, adjust=True)
 
 
 def library_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Write each user's newest library fetch (nested, unchanged) and return it."""
     raw = read_raw(spark, root, "user_library")
     out = os.path.join(new_output_dir(spark, "library_latest_snapshot"), "snapshot")
     write_counted(_latest_snapshot(raw), out)
@@ -146,12 +160,14 @@ def library_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def library_serving_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Write the seeded sample of at most 650,000 clean library rows the API serves."""
     out = os.path.join(new_output_dir(spark, "library_serving_sample"), "items_mini")
     write_counted(_serving_sample(library(spark, root)), out)
     return read_table(spark, out, CLEAN_LIBRARY_COLUMNS)
 
 
 def refresh_served_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly batch: write every served table and CSV copy; rows written per table."""
     return _refresh(
         spark,
         read_raw(spark, root, "user_reviews"),
@@ -163,6 +179,7 @@ def refresh_served_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_served_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four API tables as CSV folders with headers; rows written per table."""
     tables = new_output_dir(spark, "served")
     write_counted(scored(spark, root), os.path.join(tables, "reviews_sa"))
     write_counted(_serving_sample(library(spark, root)), os.path.join(tables, "items_mini"))
@@ -201,17 +218,20 @@ def write_review_dump(spark: SparkSession, lines: DataFrame, out: str) -> str:
 
 
 def read_review_dump(spark: SparkSession, nested: str) -> DataFrame:
+    """The nested review table written by an ingest (empty if no line was valid)."""
     if not path_exists(spark, nested):
         return spark.createDataFrame([], REVIEW_NESTED_SCHEMA)
     return spark.read.parquet(nested).select("source_file", "line_no", "landed_at", "user_id", "user_url", "reviews")
 
 
 def ingest_review_dump(spark: SparkSession, root: str) -> DataFrame:
+    """Parse raw review dump lines into nested profiles; bad lines go to quarantine."""
     out = new_output_dir(spark, "ingest_review_dump")
     return read_review_dump(spark, write_review_dump(spark, read_raw(spark, root, "review_lines"), out))
 
 
 def upsert_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the later review crawl into the clean reviews, newer replacing older per (user, item)."""
     out = new_output_dir(spark, "upsert_reviews")
     nested = read_review_dump(spark, write_review_dump(spark, read_raw(spark, root, "review_lines"), out))
     old = reviews(spark, root)
@@ -223,174 +243,216 @@ def upsert_reviews(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- served questions
 
 def developer_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per developer (any letter case) and release year: items and share of free items."""
     return api.developer_year_summary(catalog(spark, root))
 
 
 def developer_year_lookup(spark: SparkSession, root: str, name: str = EXAMPLE_DEVELOPER) -> DataFrame:
+    """Release years and free share of one developer name."""
     return api.developer_year_lookup(catalog(spark, root), name)
 
 
 def user_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: spend on owned items, share of recommending reviews, distinct items owned."""
     return api.user_profile(library(spark, root), scored(spark, root), catalog(spark, root))
 
 
 def user_profile_library_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Variant profile: rounded recommendation share and library row count."""
     return api.user_profile_library_rows(library(spark, root), scored(spark, root), catalog(spark, root))
 
 
 def user_profile_lookup(spark: SparkSession, root: str, user_id: str = EXAMPLE_USER) -> DataFrame:
+    """The profile of one user id; an unknown id gives one row of zeros."""
     return api.user_profile_lookup(spark, library(spark, root), scored(spark, root), catalog(spark, root), user_id)
 
 
 def genre_top_player(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre, the user with the most playtime on its items (matched by name)."""
     return api.genre_top_player(library(spark, root), genres(spark, root))
 
 
 def genre_top_player_years(spark: SparkSession, root: str) -> DataFrame:
+    """Each genre's top player's hours in that genre per release year."""
     return api.genre_top_player_years(library(spark, root), genres(spark, root))
 
 
 def genre_player_lookup(spark: SparkSession, root: str, genre: str = EXAMPLE_GENRE) -> DataFrame:
+    """Top player's hours per release year for one genre (exact text)."""
     return api.genre_player_lookup(library(spark, root), genres(spark, root), genre)
 
 
 def list_genres(spark: SparkSession, root: str) -> DataFrame:
+    """The genre values the genre queries accept."""
     return api.list_genres(genres(spark, root))
 
 
 def genre_yearly_hours_all_users(spark: SparkSession, root: str) -> DataFrame:
+    """Variant genre query: top user by item id and yearly hours of all users."""
     cat = catalog(spark, root)
     return api.genre_yearly_hours_all_users(library(spark, root), _catalog_genre(cat), cat)
 
 
 def top_developers_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, the three developers with the most recommending reviews of that year's items."""
     return api.top_developers_by_year(scored(spark, root), catalog(spark, root))
 
 
 def best_developers_lookup(spark: SparkSession, root: str, year: int = EXAMPLE_YEAR) -> DataFrame:
+    """The three best developers of one year."""
     return api.best_developers_lookup(scored(spark, root), catalog(spark, root), year)
 
 
 def top_items_developers_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Variant: per release year, the three most recommended items and their developers."""
     return api.top_items_developers_by_year(scored(spark, root), catalog(spark, root))
 
 
 def developer_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per developer (any letter case): negative and positive reviews on its items."""
     return api.developer_sentiment(scored(spark, root), catalog(spark, root))
 
 
 def developer_sentiment_exact_case(spark: SparkSession, root: str) -> DataFrame:
+    """Developer sentiment with names matched in exact letter case."""
     return api.developer_sentiment(scored(spark, root), catalog(spark, root), fold_case=False)
 
 
 def developer_sentiment_lookup(spark: SparkSession, root: str, name: str = EXAMPLE_DEVELOPER) -> DataFrame:
+    """Negative and positive review counts of one developer name (zeros if unknown)."""
     return api.developer_sentiment_lookup(spark, scored(spark, root), catalog(spark, root), name)
 
 
 def developer_sentiment_neutral_negative(spark: SparkSession, root: str) -> DataFrame:
+    """Variant: neutral reviews counted as negative, per exact developer."""
     return api.developer_sentiment_neutral_negative(scored(spark, root), catalog(spark, root))
 
 
 # ---------------------------------------------------------------- exploration
 
 def top_recommended_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten catalogue items with the most recommending reviews, with names."""
     return exploration.top_recommended_items(scored(spark, root), catalog(spark, root))
 
 
 def top_negative_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten catalogue items with the most negative reviews, with names."""
     return exploration.top_negative_items(scored(spark, root), catalog(spark, root))
 
 
 def top_positive_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten catalogue items with the most positive reviews, with names."""
     return exploration.top_positive_items(scored(spark, root), catalog(spark, root))
 
 
 def most_active_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten users with the most clean reviews."""
     return exploration.most_active_reviewers(reviews(spark, root))
 
 
 def most_recommended_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten item ids with the most recommending reviews, catalogue or not."""
     return exploration.most_recommended_items(reviews(spark, root))
 
 
 def genre_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue items per genre."""
     return exploration.genre_counts(genres(spark, root))
 
 
 def developer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten developers with the most catalogue items."""
     return exploration.developer_counts(catalog(spark, root))
 
 
 def recommend_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean reviews that recommend and that do not."""
     return exploration.recommend_counts(reviews(spark, root))
 
 
 def sentiment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Scored reviews per sentiment class."""
     return exploration.sentiment_counts(scored(spark, root))
 
 
 def top_played_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The ten clean library rows with the most playtime."""
     return exploration.top_played_rows(library(spark, root))
 
 
 def library_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Reported library sizes in 30 bins over [0, 3000]."""
     return exploration.library_size_histogram(library(spark, root))
 
 
 def playtime_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Playtime per owned item in 30 bins over [0, 1500]."""
     return exploration.playtime_histogram(library(spark, root))
 
 
 def recent_playtime_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Two-week playtime per owned item in 100 bins over [0, 100]."""
     recent = latest_library_elements(read_raw(spark, root, "user_library"), keep_recent=True)
     return exploration.recent_playtime_histogram(recent)
 
 
 def price_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue prices in 30 bins over [0, 120]."""
     return exploration.price_histogram(catalog(spark, root))
 
 
 def price_histogram_low(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue prices in 20 bins over [0, 60]."""
     return exploration.price_histogram_low(catalog(spark, root))
 
 
 def price_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per release year: items, free share and exact price quartiles."""
     return exploration.price_by_year(catalog(spark, root))
 
 
 def library_size_histogram_auto(spark: SparkSession, root: str) -> DataFrame:
+    """Reported library sizes in 30 bins over the data's own range."""
     return exploration.library_size_histogram_auto(library(spark, root))
 
 
 def library_size_density(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed density curve of reported library sizes."""
     return exploration.library_size_density(library(spark, root))
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Type, row count and non-null count of every top-level column of the raw tables."""
     return exploration.table_profile({name: read_raw(spark, root, name) for name in RAW_TABLES})
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts of every field inside the nested review and library arrays."""
     return exploration.null_profile(read_raw(spark, root, "user_reviews"), read_raw(spark, root, "user_library"))
 
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of the numeric served columns."""
     return exploration.numeric_description(library(spark, root), scored(spark, root))
 
 
 def review_word_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts over all clean review texts, stop words removed."""
     return exploration.word_frequencies(reviews(spark, root), "review", read_raw(spark, root, "stop_words"))
 
 
 def item_name_word_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts over the item names of all clean library rows."""
     return exploration.word_frequencies(library(spark, root), "item_name", read_raw(spark, root, "stop_words"))
 
 
 def approx_distinct_reviewers_per_item(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct reviewers per item (HyperLogLog++)."""
     return exploration.approx_distinct_reviewers_per_item(reviews(spark, root))
 
 
 def approx_playtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate playtime quantiles over the clean library."""
     return exploration.approx_playtime_quantiles(library(spark, root))
 
 
@@ -419,33 +481,40 @@ def _neighbours(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def user_item_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Mean sentiment per (user, item) in long form."""
     return scores(spark, root)
 
 
 def user_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of reviewing users with positive cosine similarity."""
     return recommender.user_similarity(_scores_table(spark, root))
 
 
 def nearest_users(spark: SparkSession, root: str) -> DataFrame:
+    """Each reviewing user's five most similar other users."""
     s = _scores_table(spark, root)
     return recommender.nearest_users(s, materialise(spark, recommender.user_similarity(s), "user_similarity"))
 
 
 def recommend_for_user(spark: SparkSession, root: str) -> DataFrame:
+    """Five items per user, liked by the nearest users and not yet liked by the user."""
     s, near = _neighbours(spark, root)
     return recommender.recommend_for_user(s, near)
 
 
 def recommend_lookup(spark: SparkSession, root: str, user_id: str = EXAMPLE_REVIEWER) -> DataFrame:
+    """Up to five recommended items for one user."""
     s, near = _neighbours(spark, root)
     return recommender.recommend_lookup(s, near, user_id)
 
 
 def approx_user_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate nearest users from banded random-hyperplane signatures."""
     return recommender.approx_user_similarity(_scores_table(spark, root))
 
 
 def similar_items(spark: SparkSession, root: str) -> DataFrame:
+    """Each reviewed item's five most similar items by user scores."""
     return recommender.similar_items(_scores_table(spark, root))
 
 

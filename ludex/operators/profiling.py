@@ -104,6 +104,7 @@ def describe_numeric(df: DataFrame, columns: list[str], table_name: str) -> Data
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union of frames by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

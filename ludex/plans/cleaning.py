@@ -64,6 +64,7 @@ def grouped_review_elements(elements: DataFrame) -> DataFrame:
 
 
 def clean_reviews_from_groups(groups: DataFrame) -> DataFrame:
+    """Valid groups of :func:`grouped_review_elements` as clean review rows."""
     return groups.where(F.col("reason").isNull()).select(*REVIEW_KEYS)
 
 

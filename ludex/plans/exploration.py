@@ -30,47 +30,57 @@ def top_items_with_names(scored: DataFrame, catalog: DataFrame, condition, count
 
 
 def top_recommended_items(scored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ten catalogue items with the most recommending reviews, with names."""
     return top_items_with_names(scored, catalog, F.col("recommend"), "recommend_count")
 
 
 def top_negative_items(scored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ten catalogue items with the most negative reviews, with names."""
     return top_items_with_names(scored, catalog, F.col("sentiment_analysis") == 0, "negative_count")
 
 
 def top_positive_items(scored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ten catalogue items with the most positive reviews, with names."""
     return top_items_with_names(scored, catalog, F.col("sentiment_analysis") == 2, "positive_count")
 
 
 def most_active_reviewers(reviews: DataFrame, n: int = 10) -> DataFrame:
+    """The ten users with the most clean reviews."""
     counts = reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     return _ranked(counts, n, [F.col("n_reviews").desc(), F.col("user_id")], ["user_id", "n_reviews"])
 
 
 def most_recommended_items(reviews: DataFrame, n: int = 10) -> DataFrame:
+    """The ten item ids with the most recommending reviews, catalogue or not."""
     counts = reviews.where(F.col("recommend")).groupBy("item_id").agg(F.count(F.lit(1)).alias("n_recommend"))
     return _ranked(counts, n, [F.col("n_recommend").desc(), F.col("item_id")], ["item_id", "n_recommend"])
 
 
 def genre_counts(genres: DataFrame) -> DataFrame:
+    """Catalogue items per genre."""
     return genres.groupBy("genre").agg(F.count(F.lit(1)).alias("n_items"))
 
 
 def developer_counts(catalog: DataFrame, n: int = 10) -> DataFrame:
+    """The ten developers with the most catalogue items."""
     counts = catalog.where(F.col("developer").isNotNull()).groupBy("developer").agg(F.count(F.lit(1)).alias("n_items"))
     return _ranked(counts, n, [F.col("n_items").desc(), F.col("developer")], ["developer", "n_items"])
 
 
 def recommend_counts(reviews: DataFrame) -> DataFrame:
+    """Clean reviews that recommend and that do not."""
     return reviews.groupBy("recommend").agg(F.count(F.lit(1)).alias("n"))
 
 
 def sentiment_counts(scored: DataFrame) -> DataFrame:
+    """Scored reviews per sentiment class."""
     return scored.groupBy(F.col("sentiment_analysis").cast("int").alias("sentiment_analysis")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
 def top_played_rows(library: DataFrame, n: int = 10) -> DataFrame:
+    """The ten clean library rows with the most playtime."""
     order = [
         F.col("playtime_forever").desc(),
         F.col("user_id"),
@@ -83,10 +93,12 @@ def top_played_rows(library: DataFrame, n: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- distributions
 
 def library_size_histogram(library: DataFrame) -> DataFrame:
+    """Reported library sizes in 30 bins over [0, 3000]."""
     return fixed_histogram(library, "items_count", 0, 3000, 30)
 
 
 def playtime_histogram(library: DataFrame) -> DataFrame:
+    """Playtime per owned item in 30 bins over [0, 1500]."""
     return fixed_histogram(library, "playtime_forever", 0, 1500, 30)
 
 
@@ -96,34 +108,41 @@ def recent_playtime_histogram(recent_items: DataFrame) -> DataFrame:
 
 
 def price_histogram(catalog: DataFrame) -> DataFrame:
+    """Catalogue prices in 30 bins over [0, 120]."""
     return fixed_histogram(catalog, "price", 0, 120, 30)
 
 
 def price_histogram_low(catalog: DataFrame) -> DataFrame:
+    """Catalogue prices in 20 bins over [0, 60]."""
     return fixed_histogram(catalog, "price", 0, 60, 20)
 
 
 def library_size_histogram_auto(library: DataFrame) -> DataFrame:
+    """Reported library sizes in 30 bins over the data's own range."""
     return auto_histogram(library, "items_count", 30)
 
 
 def library_size_density(library: DataFrame) -> DataFrame:
+    """Smoothed density curve of reported library sizes."""
     return binned_density(library, "items_count")
 
 
 # ---------------------------------------------------------------- profiles
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Type, row count and non-null count of every top-level column of the raw tables."""
     return union_all([column_profile(df, name) for name, df in tables.items()])
 
 
 def null_profile(user_reviews: DataFrame, user_library: DataFrame) -> DataFrame:
+    """Null counts of every field inside the nested review and library arrays."""
     return nested_null_profile(user_reviews, "reviews", "user_reviews").unionByName(
         nested_null_profile(user_library, "items", "user_library")
     )
 
 
 def numeric_description(library: DataFrame, scored: DataFrame) -> DataFrame:
+    """Descriptive statistics of the clean library and scored review columns."""
     return describe_numeric(library, ["items_count", "item_id", "playtime_forever"], "items").unionByName(
         describe_numeric(scored, ["item_id", "year_posted", "sentiment_analysis"], "reviews_sa")
     )

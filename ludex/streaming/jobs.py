@@ -84,6 +84,7 @@ REVIEW_NESTED_SCHEMA = (
 
 
 def read_streamed_reviews(spark: SparkSession, out: str) -> DataFrame:
+    """Nested review profiles written so far by the review ingest stream."""
     parsed_dir = os.path.join(out, "review_lines_parsed")
     if not path_exists(spark, parsed_dir):
         return spark.createDataFrame([], REVIEW_NESTED_SCHEMA)
@@ -97,6 +98,7 @@ def read_streamed_reviews(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_streamed_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Lines the review ingest stream rejected so far, with raw bytes and reason."""
     parsed_dir = os.path.join(out, "review_lines_parsed")
     schema = REVIEW_NESTED_SCHEMA + ", raw binary, reason string, batch_id bigint, outcome string"
     if not path_exists(spark, parsed_dir):
@@ -230,6 +232,7 @@ def stream_library_latest(
 
 
 def read_library_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """Current library snapshot: each user's newest fetch across the stream's output."""
     return current_rows(spark, os.path.join(out, "snapshot"), "user_id", "crawled_at", USER_LIBRARY_SCHEMA)
 
 
@@ -264,11 +267,13 @@ def stream_developer_sentiment(
 
 
 def developer_sentiment_from_state(current: DataFrame, catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Developer sentiment from the streamed per-user review state."""
     elements = parse_review_elements(current.where(F.col("r").isNotNull()).select("user_id", "r"))
     clean = clean_review_rows(elements)
     return developer_sentiment(score_reviews(clean, lexicon), catalog)
 
 
 def read_developer_sentiment(spark: SparkSession, out: str, catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Current per-developer review counts from the streamed state."""
     current = current_rows(spark, os.path.join(out, "user_reviews_state"), "user_id", "crawled_at", REVIEW_STATE_SCHEMA)
     return developer_sentiment_from_state(current, catalog, lexicon)
