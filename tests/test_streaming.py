@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ludex.operators.latest import latest_rows
 from ludex.plans.cleaning import library_latest_snapshot
-from ludex.session import new_output_dir
+from ludex.session import new_output_dir, path_exists
 from ludex.sources.literal_lines import parse_review_lines, rejected_review_lines, valid_review_profiles
 from ludex.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
@@ -63,7 +63,7 @@ def test_library_latest_with_compaction_after_every_batch(spark):
     lib.repartition(4, F.xxhash64(*lib.columns)).write.parquet(landing)
     out, checkpoint = os.path.join(folder, "out"), os.path.join(folder, "checkpoint")
     stream_jobs.stream_library_latest(spark, landing, out, checkpoint, max_files=1, compact_every=1)
-    assert os.path.isdir(os.path.join(out, "snapshot", "_compacted"))
+    assert path_exists(spark, os.path.join(out, "snapshot", "_compacted"))
     got = stream_jobs.read_library_snapshot(spark, out).collect()
     expected = library_latest_snapshot(lib).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
