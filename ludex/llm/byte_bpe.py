@@ -10,20 +10,25 @@ from __future__ import annotations
 
 import base64
 import functools
+import sys
+from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.pretokens import Memo, pieces, runs
+from ludex.llm.pretokens import pieces, runs
 from ludex.llm.token_counts import vocabulary_path
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 LEAF = 10  # bits of a rank that the lower bitmap level tells apart
+LOW = (1 << LEAF) - 1
+AT_ONCE = 5_000  # pieces merged in one list
+MEMORY = 300_000  # runs whose ids are kept for the texts that follow
 
 
 class RankQueueEncoder:
@@ -33,63 +38,92 @@ class RankQueueEncoder:
         with open(path, "rb") as f:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.strings = {rank: token for token, rank in self.ranks.items()}
-        self.leaves = [0] * ((max(self.strings) >> LEAF) + 1)
-        self.of_piece = Memo(lambda piece: self.merge(piece.encode("utf-8", "replace")))
-        self.of_run = Memo(lambda run: tuple(chain.from_iterable(map(self.of_piece.__getitem__, pieces(run)))))
-
-    def merge(self, data: bytes) -> tuple[int, ...]:
-        """The ids of one piece: always the lowest rank first, the leftmost of equal ones."""
-        rank_of, leaves = self.ranks.get, self.leaves
-        if (whole := rank_of(data)) is not None:
-            return (whole,)
+        # Ids as the bytes of 32-bit numbers, which take less room and join fast.
+        self.of_piece: dict[str, bytes] = {}
+        self.of_run: dict[str, bytes] = {}
+
+    def merge(self, items: list[bytes]) -> list[bytes]:
+        """The ids of each piece: always the lowest rank first, the leftmost of equal ones.
+
+        All pieces lie in one linked list, with borders that no merge crosses.
+        """
+        rank_of, data = self.ranks.get, b"".join(items)
         size = len(data)
+        starts = [0, *accumulate(map(len, items))]
+        border = bytearray(size + 1)
+        for start in starts:
+            border[start] = 1
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         pair = [-1] * size  # rank of the part at each position joined with the next part
         buckets: dict[int, list[int]] = {}
-        top = 0
-        fresh = [(i, i + 2) for i in range(size - 1)]
+        leaves, top = [0] * ((len(self.strings) >> LEAF) + 1), 0
+        changed = ((i, i + 2) for i in range(size - 1) if not border[i + 1])
         while True:
-            for start, end in fresh:
-                rank = rank_of(data[start:end], -1)
-                pair[start] = rank
-                if rank >= 0:
-                    if rank in buckets:
-                        heappush(buckets[rank], start)
-                    else:
-                        buckets[rank] = [start]
-                        leaves[rank >> LEAF] |= 1 << (rank & 1023)
-                        top |= 1 << (rank >> LEAF)
+            for start, end in changed:
+                rank = pair[start] = rank_of(data[start:end], -1)
+                if rank in buckets:
+                    heappush(buckets[rank], start)
+                elif rank >= 0:
+                    buckets[rank] = [start]
+                    leaves[rank >> LEAF] |= 1 << (rank & LOW)
+                    top |= 1 << (rank >> LEAF)
             if not top:
                 break
             high = (top & -top).bit_length() - 1
-            leaf = leaves[high]
-            rank = high << LEAF | (leaf & -leaf).bit_length() - 1
-            start = heappop(buckets[rank])
-            if not buckets[rank]:
+            rank = high << LEAF | (leaves[high] & -leaves[high]).bit_length() - 1
+            bucket, changed = buckets[rank], []
+            while bucket and not changed:
+                start = heappop(bucket)
+                if pair[start] != rank:
+                    continue  # stale: one of the two parts has been merged since
+                middle = after[start]
+                end = after[start] = after[middle]
+                pair[start] = pair[middle] = -1
+                if not border[end]:
+                    before[end] = start
+                    changed.append((start, after[end]))
+                if not border[start]:
+                    changed.append((before[start], end))
+            if not bucket:
                 del buckets[rank]
-                leaves[high] = leaf = leaf & leaf - 1
-                if not leaf:
+                leaves[high] &= leaves[high] - 1
+                if not leaves[high]:
                     top &= top - 1
-            fresh = []
-            if pair[start] != rank:
-                continue
-            middle = after[start]
-            end = after[start] = after[middle]
-            pair[start] = pair[middle] = -1
-            if end < size:
-                before[end] = start
-                fresh.append((start, after[end]))
-            if start:
-                fresh.append((before[start], end))
-        ids, at = [], 0
-        while at < size:
-            ids.append(self.ranks[data[at : after[at]]])
-            at = after[at]
-        return tuple(ids)
-
-    def encode(self, text: str | None) -> list[int]:
-        """Ids of a whole text, without special tokens."""
-        return list(chain.from_iterable(map(self.of_run.__getitem__, runs(text or ""))))
+        out = []
+        for at, stop in pairwise(starts):
+            ids = []
+            while at < stop:
+                ids.append(self.ranks[data[at : after[at]]])
+                at = after[at]
+            out.append(array("i", ids).tobytes())
+        return out
+
+    def learn(self, new: set[str]) -> None:
+        """Encodes runs that were not seen before."""
+        split = {run: pieces(run) for run in new}
+        unknown = []
+        for piece in set(chain.from_iterable(split.values())).difference(self.of_piece):
+            whole = self.ranks.get(piece.encode("utf-8", "replace"))
+            if whole is None:
+                unknown.append(piece)
+            else:
+                self.of_piece[piece] = whole.to_bytes(4, sys.byteorder)
+        for i in range(0, len(unknown), AT_ONCE):
+            part = unknown[i : i + AT_ONCE]
+            self.of_piece.update(zip(part, self.merge([p.encode("utf-8", "replace") for p in part])))
+        for run, parts in split.items():
+            self.of_run[run] = b"".join(map(self.of_piece.__getitem__, parts))
+
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each whole text, without special tokens."""
+        split = [runs(text or "") for text in texts]
+        words = set(chain.from_iterable(split))
+        if len(self.of_run) > MEMORY:  # bounds a task's memory; results don't depend on it
+            self.of_run.clear()
+            self.of_piece.clear()
+        self.learn(words.difference(self.of_run))
+        for own in split:
+            yield np.frombuffer(b"".join(map(self.of_run.__getitem__, own)), np.int32)
 
     def decode(self, ids) -> bytes:
         """The bytes that the ids stand for."""
@@ -115,7 +149,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
         for part in parts:
             # A few documents at a time, so that ids of very long texts never pile up.
             for rows in (part.slice(i, 500) for i in range(0, part.num_rows, 500)):
-                ids = [np.array(of(text), np.int32) for text in rows.column("text").to_pylist()]
+                ids = [*of(rows.column("text").to_pylist())]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
                 yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "token_ids"])

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm.shingles import minima, permutations, shingles, signature
+from ludex.llm.sieve import passes, sieve
 from ludex.llm.tables import stored
 
 SIMILARITY = 0.8
 VALUES = 32  # MinHash values of an item or window
-FILTER_BITS = 23
 
 
 def mixed(values: np.ndarray, size_class: int) -> np.ndarray:
@@ -46,15 +46,6 @@ def item_keys(items: DataFrame) -> DataFrame:
     return items.select("item", "text").mapInPandas(keys, "item long, size_class int, key long")
 
 
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """A Bloom filter of two bits for each key; its size is fixed, however many there are."""
-    slots = F.explode(F.array(*[F.expr(f"shiftright(key, {s}) & {(1 << FILTER_BITS) - 1}") for s in (0, 32)])).alias("slot")
-    marked = keys.select(slots).groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toPandas()
-    words = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    words[marked.word] = marked.bits
-    return words.view(np.uint8)
-
-
 def window_keys(own: np.ndarray, classes: list[int], factors: np.ndarray) -> Iterator[np.ndarray]:
     """Keys of a document's windows for each size class, from small to large.
 
@@ -82,7 +73,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) ->
     items = stored(items.withColumn("item", F.xxhash64("item_id", "text")), "test_items")
     keys = stored(item_keys(items), "test_item_keys")
     classes = sorted(r[0] for r in keys.select("size_class").distinct().collect())  # at most one for each power of two
-    bits, factors, low = key_filter(keys), permutations(VALUES), np.uint64((1 << FILTER_BITS) - 1)
+    bits, factors = sieve(keys), permutations(VALUES)
 
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -90,10 +81,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) ->
             for text in batch.text:
                 own, held = shingles(text), []
                 for key in window_keys(own, classes, factors) if len(own) else ():
-                    for shift in (0, 32):
-                        slot = key >> np.uint64(shift) & low
-                        key = key[bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0]
-                    held.append(key.view(np.int64))
+                    held.append(key[passes(bits, key)].view(np.int64))
                 found.append(np.unique(np.concatenate(held)) if held else [])
             batch["keys"] = found
             yield batch[batch["keys"].map(len) > 0]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ludex.llm.components import components
 from ludex.llm.shingles import permutations, shingles, signature
+from ludex.llm.sieve import passes, sieve
 from ludex.llm.tables import stored
 
 SIMILARITY = 0.8
@@ -137,22 +138,23 @@ def verified_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, least:
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     groups = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     groups = stored(groups.join(nodes.select("node", "first_doc"), "node"), "text_groups")
+    # Of all texts, only one copy of those in a group needs to move.
+    bits = sieve(groups.select(F.xxhash64("node", "first_doc").alias("key")))
+
+    @F.pandas_udf("boolean")
+    def wanted(keys: pd.Series) -> pd.Series:
+        return pd.Series(passes(bits, keys.to_numpy()))
+
     one_copy = F.col("doc_id").eqNullSafe(F.col("first_doc"))
-    texts = docs.join(groups, "node").where(one_copy).drop("doc_id", "first_doc")
+    texts = docs.where(wanted(F.xxhash64("node", "doc_id"))).join(groups, "node").where(one_copy).drop("doc_id", "first_doc")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     texts = texts.withColumn("other", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     compared = texts.groupBy("component", "low", "high").applyInPandas(lambda g: verify_group(g, least), "node long, links long, reached long")
     return stored(compared, "verified_links")
 
 
-def similar_documents(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """A row for each document: doc_id, class_id, links, copies.
-
-    ``links`` counts the other texts of similarity ``least`` or more, ``copies`` the
-    documents with the very same text.  ``class_id`` is the smallest doc_id that can be
-    reached over links and equal texts.  Texts of fewer than five words have no links; a
-    null text equals an empty one.  Repeated rows stay repeated.
-    """
+def classified(docs: DataFrame, least: float) -> DataFrame:
+    """doc_id, node, class_id, links and copies of each document."""
     docs = docs.select("doc_id", text_node(F.col("text")).alias("node"), "text")
     nodes = stored(docs.groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")), "distinct_texts")
     signed = signatures(docs.select("node", "text"), prefix_length(least))
@@ -164,10 +166,38 @@ def similar_documents(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     first = nodes.groupBy("component").agg(F.min("first_doc").alias("class_id"))
     nodes = nodes.join(first, "component").select("node", "class_id", F.coalesce("links", F.lit(0)).alias("links"), "copies")
-    return docs.select("doc_id", "node").join(stored(nodes, "text_classes"), "node").select("doc_id", "class_id", "links", "copies")
+    return docs.select("doc_id", "node").join(stored(nodes, "text_classes"), "node")
+
+
+def similar_documents(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """A row for each document: doc_id, class_id, links, copies.
+
+    ``links`` counts the other texts of similarity ``least`` or more, ``copies`` the
+    documents with the very same text.  ``class_id`` is the smallest doc_id that can be
+    reached over links and equal texts.  Texts of fewer than five words have no links; a
+    null text equals an empty one.  Repeated rows stay repeated.
+    """
+    return classified(docs, least).select("doc_id", "class_id", "links", "copies")
 
 
 def one_of_each(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The documents with one of each class left: the one with the smallest doc_id."""
-    kept = similar_documents(docs, least).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(stored(kept, "kept_documents"), F.col("doc_id").eqNullSafe(F.col("kept"))).drop("kept").dropDuplicates(["doc_id"])
+    """The documents with one of each class left: the one with the smallest doc_id.
+
+    Documents alone in their class pass as they are; only the others' texts are shuffled.
+    """
+    grouped = stored(classified(docs, least).where("links > 0 or copies > 1"), "grouped_documents")
+    bits = sieve(grouped.select(F.xxhash64("node", "doc_id").alias("key")))
+
+    @F.pandas_udf("boolean")
+    def may_be_grouped(keys: pd.Series) -> pd.Series:
+        return pd.Series(passes(bits, keys.to_numpy()))
+
+    node = text_node(F.col("text"))
+    maybe = may_be_grouped(F.xxhash64(node, "doc_id"))
+    places = grouped.select(F.col("node").alias("of_node"), F.col("doc_id").alias("of_doc"), "class_id").distinct()
+    same = (node == F.col("of_node")) & F.col("doc_id").eqNullSafe(F.col("of_doc"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rest = docs.where(maybe).select(row, "doc_id", "text").join(places, same, "left")
+    alone = rest.where("of_node is null").select("row.*")
+    first = rest.where("of_node is not null and doc_id <=> class_id").dropDuplicates(["of_node", "of_doc"]).select("row.*")
+    return docs.where(~maybe).union(alone).union(first)

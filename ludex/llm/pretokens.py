@@ -25,7 +25,7 @@ class Memo(dict):
     The bound limits a task's memory only; results don't depend on it.
     """
 
-    def __init__(self, compute, most: int = 1_000_000):
+    def __init__(self, compute, most: int = 300_000):
         super().__init__()
         self.compute, self.most = compute, most
 

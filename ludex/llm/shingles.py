@@ -12,7 +12,7 @@ from ludex.llm.pretokens import Memo
 WORDS = 5  # words in a shingle
 
 words = re.compile(r"\w+").findall
-number_of = Memo(lambda word: int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little"))
+number_of = Memo(lambda word: int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little"), 100_000)
 
 
 def shingles(text: str | None) -> np.ndarray:
