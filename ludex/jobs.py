@@ -47,7 +47,6 @@ from ludex.tables import (
 )
 
 # Example keys for the lookups (any key may be passed instead).
-EXAMPLE_DEVELOPER = "Doozmi Labs"
 EXAMPLE_USER = "70000000000000042"
 EXAMPLE_GENRE = "Action"
 EXAMPLE_YEAR = 2015
@@ -90,6 +89,12 @@ def scored(spark: SparkSession, root: str, adjust: bool = False) -> DataFrame:
     return score_reviews(reviews(spark, root), read_raw(spark, root, "sentiment_lexicon"), adjust=adjust)
 
 
+def scored_of(spark: SparkSession, root: str, reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """The reviews of the given catalogue items, scored; no other review is."""
+    theirs = reviews.join(items.select("item_id").distinct(), "item_id", "left_semi")
+    return score_reviews(theirs, read_raw(spark, root, "sentiment_lexicon"))
+
+
 def scores(spark: SparkSession, root: str) -> DataFrame:
     """Mean sentiment per (user, item): the recommender's sparse score matrix (lazy)."""
     return recommender.user_item_scores(scored(spark, root))
@@ -162,7 +167,7 @@ def library_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def library_serving_sample(spark: SparkSession, root: str) -> DataFrame:
     """Write the seeded sample of at most 650,000 clean library rows the API serves."""
     out = os.path.join(new_output_dir(spark, "library_serving_sample"), "items_mini")
-    write_counted(_serving_sample(library(spark, root)), out)
+    write_counted(_serving_sample(materialise(spark, library(spark, root), "items")), out)
     return read_table(spark, out, CLEAN_LIBRARY_COLUMNS)
 
 
@@ -182,7 +187,7 @@ def export_served_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the four API tables as CSV folders with headers; rows written per table."""
     tables = new_output_dir(spark, "served")
     write_counted(scored(spark, root), os.path.join(tables, "reviews_sa"))
-    write_counted(_serving_sample(library(spark, root)), os.path.join(tables, "items_mini"))
+    write_counted(_serving_sample(materialise(spark, library(spark, root), "items")), os.path.join(tables, "items_mini"))
     write_counted(catalog(spark, root), os.path.join(tables, "catalog"), "year")
     cat = read_table(spark, os.path.join(tables, "catalog"), CLEAN_CATALOG_COLUMNS)
     write_counted(_catalog_genre(cat), os.path.join(tables, "catalog_genre"))
@@ -247,9 +252,17 @@ def developer_year_summary(spark: SparkSession, root: str) -> DataFrame:
     return api.developer_year_summary(catalog(spark, root))
 
 
-def developer_year_lookup(spark: SparkSession, root: str, name: str = EXAMPLE_DEVELOPER) -> DataFrame:
-    """Release years and free share of one developer name."""
-    return api.developer_year_lookup(catalog(spark, root), name)
+def most_listed_developer(catalog: DataFrame) -> str:
+    """The developer with the most catalogue items: the lookups' default key."""
+    known = catalog.where(F.col("developer").isNotNull()).groupBy("developer").count()
+    first = known.orderBy(F.desc("count"), "developer").first()
+    return first["developer"] if first else ""
+
+
+def developer_year_lookup(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Release years and free share of one developer name (default: the most listed one)."""
+    items = catalog(spark, root)
+    return api.developer_year_lookup(items, name or most_listed_developer(items))
 
 
 def user_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +313,9 @@ def top_developers_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def best_developers_lookup(spark: SparkSession, root: str, year: int = EXAMPLE_YEAR) -> DataFrame:
     """The three best developers of one year."""
-    return api.best_developers_lookup(scored(spark, root), catalog(spark, root), year)
+    items = catalog(spark, root).where(F.col("year") == year)
+    posted = reviews(spark, root).where(F.col("year_posted") == year)
+    return api.best_developers_lookup(scored_of(spark, root, posted, items), items, year)
 
 
 def top_items_developers_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -318,9 +333,13 @@ def developer_sentiment_exact_case(spark: SparkSession, root: str) -> DataFrame:
     return api.developer_sentiment(scored(spark, root), catalog(spark, root), fold_case=False)
 
 
-def developer_sentiment_lookup(spark: SparkSession, root: str, name: str = EXAMPLE_DEVELOPER) -> DataFrame:
-    """Negative and positive review counts of one developer name (zeros if unknown)."""
-    return api.developer_sentiment_lookup(spark, scored(spark, root), catalog(spark, root), name)
+def developer_sentiment_lookup(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Negative and positive review counts of one developer name (zeros if unknown;
+    default: the most listed developer)."""
+    items = catalog(spark, root)
+    name = name or most_listed_developer(items)
+    items = items.where(F.lower("developer") == F.lower(F.lit(name)))
+    return api.developer_sentiment_lookup(spark, scored_of(spark, root, reviews(spark, root), items), items, name)
 
 
 def developer_sentiment_neutral_negative(spark: SparkSession, root: str) -> DataFrame:
@@ -447,7 +466,7 @@ def item_name_word_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_reviewers_per_item(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct reviewers per item (HyperLogLog++)."""
+    """Estimated distinct reviewers per item (HyperLogLog)."""
     return exploration.approx_distinct_reviewers_per_item(reviews(spark, root))
 
 
@@ -504,12 +523,13 @@ def recommend_for_user(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_lookup(spark: SparkSession, root: str, user_id: str = EXAMPLE_REVIEWER) -> DataFrame:
     """Up to five recommended items for one user."""
-    s, near = _neighbours(spark, root)
+    s = _scores_table(spark, root)
+    near = recommender.nearest_users(s, recommender.similarity_to(s, user_id))
     return recommender.recommend_lookup(s, near, user_id)
 
 
 def approx_user_similarity(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate nearest users from banded random-hyperplane signatures."""
+    """Approximate nearest users from MinHash bands over liked items."""
     return recommender.approx_user_similarity(_scores_table(spark, root))
 
 
@@ -562,7 +582,7 @@ def read_served_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Load the scored-review CSV folder at ``path`` with its declared schema."""
     from ludex.sources.served import read_served_csv
 
-    return read_served_csv(spark, path, SCORED_REVIEWS_COLUMNS)
+    return materialise(spark, read_served_csv(spark, path, SCORED_REVIEWS_COLUMNS), "served_csv")
 
 
 def write_scored_csv(spark: SparkSession, root: str, path: str) -> None:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.operators.joins import bounded_broadcast
 from ludex.operators.ranking import top_n_per_group
 
 HUNDRED = 100.0
@@ -43,16 +42,16 @@ def developer_year_lookup(catalog: DataFrame, name: str) -> DataFrame:
 # ---------------------------------------------------------------- user profile
 
 def _library_stats(library: DataFrame, catalog: DataFrame) -> DataFrame:
-    owned = library.select("user_id", "item_id").distinct()
+    owned = library.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("rows"))
     # An id with two catalogue rows contributes both prices.
     item_price = catalog.where(F.col("price").isNotNull()).groupBy("item_id").agg(F.sum("price").alias("item_price"))
     return (
-        owned.join(bounded_broadcast(item_price), "item_id", "left")
+        owned.join(item_price, "item_id", "left")
         .groupBy("user_id")
         .agg(
             F.coalesce(F.sum("item_price"), F.lit(0.0)).alias("spend"),
             F.count("item_id").alias("n_items"),
-            F.count(F.lit(1)).alias("__owned_rows"),
+            F.sum("rows").alias("n_rows"),
         )
     )
 
@@ -78,11 +77,9 @@ def user_profile(library: DataFrame, scored: DataFrame, catalog: DataFrame) -> D
 def user_profile_library_rows(library: DataFrame, scored: DataFrame, catalog: DataFrame) -> DataFrame:
     """Variant profile: recommendation rate as a rounded mean, item count as library rows."""
     lib = _library_stats(library, catalog)
-    rows = library.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
     rev = _review_counts(scored)
     return (
-        lib.join(rows, "user_id", "left")
-        .join(rev, "user_id", "full")
+        lib.join(rev, "user_id", "full")
         .select(
             "user_id",
             F.coalesce(F.col("spend"), F.lit(0.0)).cast("double").alias("spend"),
@@ -138,7 +135,7 @@ def _genre_name_counts(genres: DataFrame, with_year: bool) -> DataFrame:
 
 def genre_user_hours(library: DataFrame, genres: DataFrame) -> DataFrame:
     """Hours per (genre, user) over exact item-name matches."""
-    counts = bounded_broadcast(_genre_name_counts(genres, with_year=False))
+    counts = _genre_name_counts(genres, with_year=False)
     return (
         _playtime_by_name(library)
         .join(counts, "item_name")

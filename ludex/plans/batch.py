@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from ludex.operators.latest import latest_rows
 from ludex.operators.sampling import seeded_sample
 from ludex.plans.cleaning import (
-    DROP_REASONS,
-    REVIEW_KEYS,
     catalog_genre,
     clean_catalog,
     clean_library,
     clean_review_rows,
-    drop_reason,
     latest_review_elements,
     parse_review_elements,
+    review_drop_counts,
 )
 from ludex.plans.sentiment import score_reviews
 from ludex.sources.served import write_csv
@@ -37,6 +35,7 @@ from ludex.tables import (
 
 SERVING_ROWS = 650_000
 SERVING_SEED = 42
+REVIEWS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CLEAN_REVIEWS_COLUMNS)
 
 
 def write_counted(df: DataFrame, path: str, partition_by: str | None = None) -> int:
@@ -58,23 +57,14 @@ def read_table(spark: SparkSession, path: str, columns: list[tuple[str, str]]) -
 
 
 def write_clean_reviews(spark: SparkSession, user_reviews: DataFrame, reviews_path: str, report_path: str) -> int:
-    """Write clean reviews (partitioned by year posted) and their drop report in one pass.
+    """Write clean reviews (partitioned by year posted) and a report of what was dropped.
 
-    The drop reasons are counted as observed metrics of the parsed elements while the
-    clean table is written; repeats are the valid elements minus the rows kept.  No
-    intermediate is cached and nothing is aggregated twice.
+    The report is an aggregate of its own, so a repeated task can't count a row twice.
     """
-    elements = latest_review_elements(user_reviews).withColumn("__reason", drop_reason())
-    seen = Observation()
-    observed = elements.observe(
-        seen,
-        *[F.count_if(F.col("__reason") == r).alias(r) for r in DROP_REASONS[:3]],
-        F.count_if(F.col("__reason").isNull()).alias("valid"),
-    )
-    clean = observed.where(F.col("__reason").isNull()).select(*REVIEW_KEYS).distinct()
-    kept = write_counted(clean, reviews_path, "year_posted")
-    m = seen.get
-    counts = [(r, int(m[r])) for r in DROP_REASONS[:3]] + [("repeat", int(m["valid"]) - kept), ("kept", kept)]
+    elements = latest_review_elements(user_reviews)
+    clean_review_rows(elements).write.mode("overwrite").partitionBy("year_posted").parquet(reviews_path)
+    kept = spark.read.schema(REVIEWS_SCHEMA).parquet(reviews_path).count()
+    counts = review_drop_counts(elements, kept)
     spark.createDataFrame(counts, "reason string, n bigint").coalesce(1).write.mode("overwrite").parquet(report_path)
     return kept
 
@@ -147,4 +137,5 @@ def merge_reviews(old: DataFrame, new_profiles: DataFrame) -> DataFrame:
     latest = latest_rows(new_profiles.select("user_id", "reviews", "landed_at"), "user_id", "landed_at")
     fresh = clean_review_rows(parse_review_elements(latest.select("user_id", F.explode("reviews").alias("r"))))
     kept = old.join(fresh.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
-    return kept.unionByName(fresh).distinct()
+    # Both sides are distinct and share no (user, item).
+    return kept.unionByName(fresh)

@@ -54,20 +54,6 @@ def drop_reason() -> F.Column:
     )
 
 
-def grouped_review_elements(elements: DataFrame) -> DataFrame:
-    """Parsed elements grouped on all six columns with their multiplicity ``c``.
-
-    Both the clean table (valid groups) and the quality report (drop counts) come from
-    this one aggregate.
-    """
-    return elements.groupBy(*REVIEW_KEYS).agg(F.count(F.lit(1)).alias("c")).withColumn("reason", drop_reason())
-
-
-def clean_reviews_from_groups(groups: DataFrame) -> DataFrame:
-    """Valid groups of :func:`grouped_review_elements` as clean review rows."""
-    return groups.where(F.col("reason").isNull()).select(*REVIEW_KEYS)
-
-
 def clean_review_rows(elements: DataFrame) -> DataFrame:
     """Parsed elements minus rows with a null date, item id or text, then minus repeats.
 
@@ -84,18 +70,12 @@ def clean_reviews(user_reviews: DataFrame) -> DataFrame:
     return clean_review_rows(latest_review_elements(user_reviews))
 
 
-def review_quality_report(groups: DataFrame) -> DataFrame:
-    """Elements lost in review cleaning, by first applicable reason; every reason listed."""
-    totals = groups.agg(
-        *[
-            F.sum(F.when(F.col("reason") == r, F.col("c")).otherwise(0)).alias(r)
-            for r in DROP_REASONS[:3]
-        ],
-        F.sum(F.when(F.col("reason").isNull(), F.col("c") - 1).otherwise(0)).alias("repeat"),
-        F.count_if(F.col("reason").isNull()).alias("kept"),
-    )
-    entries = [F.struct(F.lit(r).alias("reason"), F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias("n")) for r in DROP_REASONS]
-    return totals.select(F.explode(F.array(*entries)).alias("e")).select("e.reason", "e.n")
+def review_drop_counts(elements: DataFrame, kept: int) -> list[tuple[str, int]]:
+    """Elements lost in review cleaning by first applicable reason, given how many it kept."""
+    reason = drop_reason()
+    counts = [F.count_if(reason == r).alias(r) for r in DROP_REASONS[:3]]
+    found = elements.agg(*counts, F.count_if(reason.isNull()).alias("valid")).first()
+    return [*((r, found[r]) for r in DROP_REASONS[:3]), ("repeat", found["valid"] - kept), ("kept", kept)]
 
 
 def latest_library_elements(user_library: DataFrame, keep_recent: bool = False) -> DataFrame:
@@ -129,8 +109,8 @@ def library_latest_snapshot(user_library: DataFrame) -> DataFrame:
 def clean_catalog(catalog_raw: DataFrame) -> DataFrame:
     """Typed, completed and de-duplicated catalogue.
 
-    Rows lacking id, release date, genres or name are dropped, as are non-numeric ids.
-    Prices that are not plain decimals take the exact median of the remaining prices.
+    Rows lacking id, release date, genres or name are dropped.  Prices that are not plain
+    decimals take the exact median of the remaining prices.  Then non-numeric ids go.
     Among rows equal in (name, release date, id) the first dump line wins.
     """
     base = catalog_raw.where(
@@ -147,8 +127,9 @@ def clean_catalog(catalog_raw: DataFrame) -> DataFrame:
         "genres",
         iso_date_year(F.col("release_date")).cast("int").alias("year"),
         "line_no",
-    ).where(F.col("item_id").isNotNull())
+    )
     median_price = base.agg(F.median("price")).scalar()
+    base = base.where(F.col("item_id").isNotNull())
     first = Window.partitionBy("item_name", "release_date", "item_id").orderBy("line_no")
     return (
         base.withColumn("price", F.coalesce(F.col("price"), median_price).cast("double"))

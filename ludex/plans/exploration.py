@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ludex.functions.text import word_tokens
 from ludex.operators.histogram import auto_histogram, binned_density, fixed_histogram
-from ludex.operators.joins import bounded_broadcast
 from ludex.operators.profiling import column_profile, describe_numeric, nested_null_profile, union_all
 from ludex.operators.ranking import top_n
 
@@ -154,24 +153,24 @@ def word_frequencies(texts: DataFrame, column: str, stop_words: DataFrame) -> Da
     """Occurrences of every word over all rows of ``column``, stop words removed.
 
     Counting happens before the stop-word anti-join, so the join sees one row per
-    distinct word and the small stop list is broadcast (size checked).
+    distinct word.
     """
     counts = (
         texts.select(F.explode(word_tokens(F.col(column))).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    stops = bounded_broadcast(stop_words.select("word").distinct())
+    stops = stop_words.select("word").distinct()
     return counts.join(stops, "word", "left_anti")
 
 
 # ---------------------------------------------------------------- approximate statistics
 
-def approx_distinct_reviewers_per_item(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per item (relative sd ``rsd``)."""
-    return reviews.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_est")
-    )
+def approx_distinct_reviewers_per_item(reviews: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Distinct reviewers per item from a HyperLogLog sketch of ``2**log_buckets`` buckets,
+    which is near exact for items of few reviewers."""
+    sketch = F.hll_sketch_agg("user_id", log_buckets)
+    return reviews.groupBy("item_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_users_est"))
 
 
 QUANTILE_POINTS = (0.25, 0.5, 0.75, 0.9, 0.99)

@@ -1,7 +1,7 @@
 """Lexicon sentiment scoring of review texts into classes 0 (negative), 1, 2 (positive).
 
 The lexicon (a few hundred tokens) is turned into one ``token -> (kind, valence)`` map
-literal, size-checked, that travels with the tasks; each review is then scored inside
+literal that travels with the tasks; each review is then scored inside
 its own row with array functions.  Nothing is exploded or shuffled, so scoring is a
 narrow map over the reviews however long the texts are.
 """
@@ -9,14 +9,12 @@ narrow map over the reviews however long the texts are.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ludex.functions.text import compound_score, lexicon_tokens, sentiment_class
 
-# A lexicon beyond this many entries is refused rather than embedded in the plan.
-MAX_LEXICON_ENTRIES = 50_000
 ENTRIES_PER_BUCKET = 4
 LEXICON_ENTRY_MAP = "map<string,struct<kind:string,valence:double>>"
 
@@ -27,13 +25,10 @@ def lexicon_map(lexicon: DataFrame) -> Column:
     Spark map lookups scan their keys, so one big map would cost a scan of the whole
     lexicon per token.  Entries are spread over buckets by ``hash(token)`` and a
     lookup scans one bucket of about :data:`ENTRIES_PER_BUCKET` keys.  The table is
-    built by Spark and reaches the tasks as one scalar subquery result; its size is
-    checked first.
+    built by Spark and reaches the tasks as one scalar subquery result, whose size
+    Spark's own result limit bounds.
     """
-    size = lexicon.limit(MAX_LEXICON_ENTRIES + 1).count()
-    if size > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_ENTRIES} entries")
-    n_buckets = max(1, size // ENTRIES_PER_BUCKET)
+    n_buckets = max(1, lexicon.count() // ENTRIES_PER_BUCKET)
     entry = F.struct("kind", F.col("valence").cast("double").alias("valence"))
     per_bucket = lexicon.groupBy(F.pmod(F.hash("token"), F.lit(n_buckets)).alias("b")).agg(
         F.map_from_entries(F.collect_list(F.struct("token", entry))).alias("m")
@@ -83,17 +78,11 @@ def adjusted_valence_sum(tokens: Column, lex: Column) -> Column:
     return F.aggregate(F.transform(tokens, adjusted), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def score_reviews(
-    clean_reviews: DataFrame, lexicon: DataFrame, adjust: bool = False, max_entries: int = MAX_LEXICON_ENTRIES
-) -> DataFrame:
+def score_reviews(clean_reviews: DataFrame, lexicon: DataFrame, adjust: bool = False) -> DataFrame:
     """Replace each clean review's text with its sentiment class (rows may then repeat).
 
-    A lexicon of up to ``max_entries`` tokens travels with the tasks and each review is
-    scored in its row; a larger lexicon is joined as a table instead
-    (:func:`score_reviews_by_join`).
+    The lexicon travels with the tasks and each review is scored in its row.
     """
-    if lexicon.limit(max_entries + 1).count() > max_entries:
-        return score_reviews_by_join(clean_reviews, lexicon, adjust)
     # The table is projected as a column first (subqueries may not sit inside lambdas);
     # tokens and the sum are separate projections too: both are read several times
     # below, and Spark keeps a reused, costly projection instead of inlining it per use.
@@ -119,36 +108,6 @@ def _classified(summed: DataFrame) -> DataFrame:
     )
 
 
-def score_reviews_by_join(clean_reviews: DataFrame, lexicon: DataFrame, adjust: bool = False) -> DataFrame:
-    """Scoring for lexicons too large to ship with every task.
-
-    Tokens are exploded with their positions and joined to the lexicon table (a
-    shuffle join; adaptive execution splits hot tokens).  Boosters and negations are
-    read from the preceding tokens with a window over each review's positions, and the
-    valences are summed back per review.  Clean review rows are distinct, so their six
-    columns identify a review.
-    """
-    keys = ["user_id", "posted", "item_id", "recommend", "review", "year_posted"]
-    tokens = clean_reviews.select(*keys, F.posexplode_outer(lexicon_tokens(F.col("review"))).alias("pos", "token"))
-    entries = lexicon.select("token", "kind", F.col("valence").cast("double").alias("valence"))
-    tagged = tokens.join(entries, "token", "left")
-    v = F.when(F.col("kind") == "valence", F.col("valence")).otherwise(F.lit(0.0))
-    if adjust:
-        w = Window.partitionBy(*keys).orderBy("pos")
-        prev_kind = [F.lag("kind", k).over(w) for k in (1, 2, 3)]
-        prev_val = [F.lag("valence", k).over(w) for k in (1, 2, 3)]
-        boost = F.when(prev_kind[0] == "booster", prev_val[0]).otherwise(F.lit(0.0))
-        boosted = F.when(v > 0, v + boost).when(v < 0, v - boost).otherwise(v)
-        negation = F.coalesce(
-            *[F.when(kd == "negation", vl) for kd, vl in zip(prev_kind, prev_val)], F.lit(1.0)
-        )
-        v = F.when(v != 0, boosted * negation).otherwise(F.lit(0.0))
-    summed = tagged.withColumn("__v", v).groupBy(*keys).agg(
-        F.coalesce(F.sum("__v"), F.lit(0.0)).alias("__sum")
-    )
-    return _classified(summed)
-
-
 def score_reviews_with(clean_reviews: DataFrame, scorer) -> DataFrame:
     """Score clean reviews with a caller's compound scorer instead of the lexicon.
 

@@ -4,14 +4,9 @@ from __future__ import annotations
 
 import os
 import re
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ludex.operators.latest import latest_rows
 from ludex.plans.api import developer_sentiment
@@ -23,10 +18,6 @@ from ludex.sources.literal_lines import parse_review_lines
 from ludex.tables import REVIEW_LINES_SCHEMA, REVIEW_STRUCT, USER_LIBRARY_SCHEMA, USER_REVIEWS_SCHEMA
 
 
-# The stateful function runs on Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
     """Process everything that has landed, in micro-batches, then stop."""
     (
@@ -111,50 +102,16 @@ def read_streamed_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- newest fetch per key
 
-NEWEST_STATE_SCHEMA = "newest_micros long"
 # Batch folders are folded into a compacted base every this many micro-batches.
 COMPACT_EVERY = 20
 
 
-def _keep_newest(ts_col: str):
-    """State function: pass on a key's rows only while they are its newest fetch.
-
-    The state holds the newest fetch time seen for the key.  Rows of the batch at the
-    batch's newest time go on when that time is not older than the stored one (equal
-    times are ties and all count); older late rows are dropped.
-    """
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        times = pd.to_datetime(rows[ts_col])
-        newest = times.max()
-        newest_micros = int(newest.value // 1000)
-        stored = state.get[0] if state.exists else None
-        if stored is not None and newest_micros < stored:
-            return
-        if stored is None or newest_micros > stored:
-            state.update((newest_micros,))
-        yield rows[times == newest].reset_index(drop=True)
-
-    return step
-
-
-def newest_fetches(stream: DataFrame, key: str, ts: str) -> DataFrame:
-    """Rows that were their key's newest fetch when they arrived (state kept in the
-    checkpoint's state store, so restarts keep it)."""
-    return stream.groupBy(key).applyInPandasWithState(
-        _keep_newest(ts), stream.schema, NEWEST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def _append_batches(out: str, key: str, ts: str, schema: str, every: int):
-    """Write each micro-batch to its own ``batch_id`` folder; every ``every`` batches
+    """Write the newest rows of each key in a micro-batch to a ``batch_id`` folder; every ``every`` batches
     fold everything so far into a compacted base as well."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        latest_rows(batch, key, ts).distinct().write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         if every and batch_id % every == every - 1:
             compact(batch.sparkSession, out, key, ts, schema, upto=batch_id)
 
@@ -218,17 +175,15 @@ def stream_library_latest(
 ) -> None:
     """Keep each user's newest library fetch while crawl rows land in any order.
 
-    A stateful step keeps every user's newest fetch time (in the streaming state
-    store) and passes on only fetches not older than it; each micro-batch of those
-    is written to its own ``batch_id`` folder of the snapshot table, overwriting on
-    replay.  Readers take, per user, the rows of the newest fetch time across the
+    Each micro-batch is reduced to its users' newest fetches by an aggregate and a
+    semi-join, and written to its own ``batch_id`` folder of the snapshot table,
+    overwriting on replay.  Readers take, per user, the rows of the newest fetch time across the
     folders (:func:`read_library_snapshot`), so a batch writes only the users it
     changed and a late older fetch changes nothing.
     """
     stream = _file_stream(spark, landing, USER_LIBRARY_SCHEMA, max_files)
-    newest = newest_fetches(stream, "user_id", "crawled_at")
     handler = _append_batches(os.path.join(out, "snapshot"), "user_id", "crawled_at", USER_LIBRARY_SCHEMA, compact_every)
-    _run(newest, handler, checkpoint, "library_latest")
+    _run(stream, handler, checkpoint, "library_latest")
 
 
 def read_library_snapshot(spark: SparkSession, out: str) -> DataFrame:
@@ -253,15 +208,13 @@ def stream_developer_sentiment(
 ) -> None:
     """Keep per-developer negative/positive review counts current as review pages land.
 
-    As for library snapshots, a stateful step passes on only each user's newest
+    As for library snapshots, each micro-batch is reduced to its users' newest
     fetches; their review elements (a fetch without reviews keeps one empty marker
     row, so it still replaces older fetches) are appended per batch.  The counts are
     read from the newest fetch per user (:func:`read_developer_sentiment`).
     """
     stream = _file_stream(spark, landing, USER_REVIEWS_SCHEMA, max_files)
-    newest = newest_fetches(stream, "user_id", "crawled_at").select(
-        "user_id", "crawled_at", F.explode_outer("reviews").alias("r")
-    )
+    newest = stream.select("user_id", "crawled_at", F.explode_outer("reviews").alias("r"))
     handler = _append_batches(os.path.join(out, "user_reviews_state"), "user_id", "crawled_at", REVIEW_STATE_SCHEMA, compact_every)
     _run(newest, handler, checkpoint, "developer_sentiment")
 

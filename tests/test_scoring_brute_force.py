@@ -65,13 +65,3 @@ def test_scorer_matches_python_rules(spark, adjust):
     mismatches = [(t[:60], got[i]) for i, t in enumerate(texts) if score(t, lexicon, adjust) != got[i]]
     assert len(got) == len(texts)
     assert not mismatches, mismatches[:3]
-
-
-@pytest.mark.parametrize("adjust", [False, True])
-def test_join_scoring_for_large_lexicons_matches(spark, adjust):
-    root = data_dir("sf0.01")
-    lex_df = read_raw(spark, root, "sentiment_lexicon")
-    clean = jobs.reviews(spark, root)
-    by_map = score_reviews(clean, lex_df, adjust=adjust).collect()
-    by_join = score_reviews(clean, lex_df, adjust=adjust, max_entries=10).collect()
-    assert sorted(map(tuple, by_map), key=repr) == sorted(map(tuple, by_join), key=repr)

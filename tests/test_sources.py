@@ -1,7 +1,10 @@
 """Dump-line, JSON and CSV readers on hand-made files, including broken lines."""
 
+import csv
 import datetime
+import json
 import os
+from pathlib import Path
 
 from ludex.session import new_output_dir
 from ludex.sources.literal_lines import parse_library_profile, parse_review_lines, parse_review_profile
@@ -63,3 +66,30 @@ def test_catalog_json_quarantine(spark):
     got = {r.id: r for r in rows.collect()}
     assert set(got) == {"1", "3"} and got["1"].early_access is None and got["1"].genres == ["X"]
     assert quarantine.count() == 2
+
+
+def test_values_that_cannot_be_stored_are_refused():
+    # Deliberately corrupted lines, made up for the test.
+    assert parse_review_profile("{'user_id': 'a', 'user_url': 'u', 'reviews': [{'review': '\\ud83d'}]}")[3]
+    assert parse_review_profile("{'user_id': '\\ud83d', 'user_url': 'u', 'reviews': []}")[3]
+    assert parse_library_profile("{'user_id': 'a', 'items_count': 99999999999999999999}")[5]
+
+
+def test_catalog_json_types_and_trailing_junk(spark):
+    folder = new_output_dir(spark, "test_json_types")
+    lines = ['{"id": 5, "price": 4.99, "title": "T", "tags": [1], "genres": [], "line_no": 1}', '{"id": "2"} junk', '{"id": "2"}, {"id": "3"}', "[1]", ""]
+    spark.createDataFrame([(x,) for x in lines], "v string").coalesce(1).write.text(folder)
+    rows, quarantine = read_catalog_json(spark, folder)
+    (row,) = rows.collect()
+    assert (row.id, row.price, row.title, row.tags, row.genres, row.line_no) == (None, None, "T", None, [], 1)
+    assert quarantine.count() == 4
+
+
+def test_exported_csv_is_standard(spark):
+    folder = new_output_dir(spark, "test_csv_standard")
+    rows = [(' edge "quoted", ', ["a,b", 'c"d']), ("line\nbreak", [])]
+    write_csv(spark.createDataFrame(rows, "name string, genres array<string>").coalesce(1), folder)
+    (path,) = Path(folder.removeprefix("file:")).glob("part-*.csv")
+    with path.open(newline="") as file:
+        got = list(csv.reader(file))
+    assert [(name, json.loads(genres)) for name, genres in got[1:]] == rows
