@@ -11,7 +11,7 @@ characters seen in a URL, so they may grow with the crawl.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.llm.tables import stored
@@ -62,8 +62,8 @@ def counted(grams: DataFrame) -> DataFrame:
     known = None
     for level in reversed(levels):
         context = F.expr("substring(gram, 1, char_length(gram) - 1)")
-        totals = level.groupBy(context.alias("context")).agg(*[F.sum(c).alias(f"{c}_total") for c in counts])
-        level = level.withColumn("context", context).join(totals, "context")
+        same = Window.partitionBy(context)  # at most a row for each letter
+        level = level.select("*", *[F.sum(c).over(same).alias(f"{c}_total") for c in counts])
         if known is not None:
             level = level.withColumn("shorter", F.expr("substring(gram, 2)")).join(known, "shorter")
         chances = []
