@@ -64,7 +64,7 @@ def test_clean_catalog_median_and_keep_first(spark):
     got = {r.item_id: r for r in cleaning.clean_catalog(raw).collect()}
     assert sorted(got) == [1, 2, 3, 4]
     assert got[1].developer == "Acme" and got[1].price == 10.0 and got[1].year == 2015
-    # Median of 10, 12, 0, 20 (repeats included) is 11.
+    # Median of 10, 12, 0, 20 and 1 (repeats and the non-numeric id included) is 10.
     assert got[2].price == 10.0 and got[2].developer is None and got[2].year is None
     assert got[3].year is None
     genres = cleaning.catalog_genre(cleaning.clean_catalog(raw))
