@@ -18,8 +18,8 @@ from ludex.llm.tables import stored
 
 ORDER = 4  # characters of context
 PRIOR = 2.0  # weight of the next shorter context, in observations
-LETTERS = 128  # characters that a URL may hold, for the empty context
-START = "\u0002"
+LETTERS = 128  # characters that the models tell apart
+START, OTHER = "\u0002", "\u007f"
 
 #: Which rules' halves each model counts: all for verdicts, one half to judge the other.
 MODELS = {"all": (0, 1), "first": (1,), "second": (0,)}
@@ -44,38 +44,51 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def letters_in_context(text: Column) -> Column:
-    """array<string>: each character of the text after its ``ORDER`` predecessors."""
-    padded = F.concat(F.lit(START * ORDER), text)
+    """array<string>: each character of the text after its ``ORDER`` predecessors.
+
+    Characters beyond ASCII are one letter, which bounds the number of letter pairs.
+    """
+    padded = F.concat(F.lit(START * ORDER), F.regexp_replace(text, r"[^\x00-\x7F]", OTHER))
     return F.transform(F.sequence(F.lit(1), F.char_length(text)), lambda i: F.substring(padded, i, ORDER + 1))
 
 
+def smoothed(grams: DataFrame, length: int) -> DataFrame:
+    """Adds each last letter's likelihoods after ``length`` others, by verdict and model.
+
+    They are smoothed towards those after one letter fewer, which ``grams`` must hold
+    already unless ``length`` is 0.
+    """
+    context = [f"letter{i}" for i in range(ORDER - length, ORDER)]
+
+    def count(verdict: str, halves: tuple[int, ...], same: list[str]) -> Column:
+        return sum(F.sum(f"{verdict}{half}").over(Window.partitionBy(*same)) for half in halves)
+
+    chances = {}
+    for model, halves in MODELS.items():
+        for verdict in ("allow", "block"):
+            name = f"{verdict}_{model}"
+            before = F.col(name) if length else F.lit(1 / LETTERS)
+            seen = count(verdict, halves, [*context, f"letter{ORDER}"])
+            chances[name] = (seen + PRIOR * before) / (count(verdict, halves, context) + PRIOR)
+    return grams.withColumns(chances)
+
+
 def counted(grams: DataFrame) -> DataFrame:
     """For each string in context: log-likelihood ratio of its last character, by model.
 
-    Starts from the shortest contexts; each longer one is smoothed towards the one before.
+    Contexts of no and of one letter need the counts of letter pairs only, a table of at
+    most ``LETTERS`` squared rows.  All longer ones share their last two letters, so one
+    shuffle by these serves them all.
     """
-    counts = [f"{verdict}{half}" for verdict in ("allow", "block") for half in (0, 1)]
-    levels = [grams]
-    for _ in range(ORDER):
-        shorter = levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram"))
-        levels.append(shorter.agg(*[F.sum(c).alias(c) for c in counts]))
-    known = None
-    for level in reversed(levels):
-        context = F.expr("substring(gram, 1, char_length(gram) - 1)")
-        same = Window.partitionBy(context)  # at most a row for each letter
-        level = level.select("*", *[F.sum(c).over(same).alias(f"{c}_total") for c in counts])
-        if known is not None:
-            level = level.withColumn("shorter", F.expr("substring(gram, 2)")).join(known, "shorter")
-        chances = []
-        for model, halves in MODELS.items():
-            for verdict in ("allow", "block"):
-                seen, total = (sum(F.col(f"{verdict}{h}{x}") for h in halves) for x in ("", "_total"))
-                before = F.lit(1 / LETTERS) if known is None else F.col(f"{verdict}_{model}_before")
-                chances.append(((seen + PRIOR * before) / (total + PRIOR)).alias(f"{verdict}_{model}"))
-        level = level.select("gram", *chances)
-        known = level.withColumnsRenamed({f"{v}_{m}": f"{v}_{m}_before" for m in MODELS for v in ("allow", "block")})
-        known = known.withColumnRenamed("gram", "shorter")
-    return level.select("gram", *[F.log(F.col(f"allow_{m}") / F.col(f"block_{m}")).alias(m) for m in MODELS])
+    grams = grams.withColumns({f"letter{i}": F.substring("gram", i + 1, 1) for i in range(ORDER + 1)})
+    last = [f"letter{ORDER - 1}", f"letter{ORDER}"]
+    pairs = grams.groupBy(last).agg(*[F.sum(f"{v}{half}").alias(f"{v}{half}") for v in ("allow", "block") for half in (0, 1)])
+    pairs = smoothed(smoothed(pairs.coalesce(1), 0), 1)
+    pairs = pairs.select(*last, *[f"{v}_{m}" for v in ("allow", "block") for m in MODELS])
+    grams = grams.join(F.broadcast(pairs), last).repartition(f"letter{ORDER - 2}", f"letter{ORDER - 1}")
+    for length in range(2, ORDER + 1):
+        grams = smoothed(grams, length)
+    return grams.select("gram", *[F.log(F.col(f"allow_{m}") / F.col(f"block_{m}")).alias(m) for m in MODELS])
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
