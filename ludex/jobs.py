@@ -480,7 +480,7 @@ def approx_playtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back, cutting its lineage.
 
-    Used for tables the recommender reads several times (scores, pair similarities):
+    Used for tables the recommender reads several times (scores, neighbours):
     each later use scans the written Parquet instead of re-running cleaning and
     scoring, and a lost executor recomputes nothing before this point.
     """
@@ -495,8 +495,7 @@ def _scores_table(spark: SparkSession, root: str) -> DataFrame:
 
 def _neighbours(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     s = _scores_table(spark, root)
-    sims = materialise(spark, recommender.user_similarity(s), "user_similarity")
-    return s, materialise(spark, recommender.nearest_users(s, sims), "nearest_users")
+    return s, materialise(spark, recommender.nearest_users(s), "nearest_users")
 
 
 def user_item_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -511,8 +510,7 @@ def user_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_users(spark: SparkSession, root: str) -> DataFrame:
     """Each reviewing user's five most similar other users."""
-    s = _scores_table(spark, root)
-    return recommender.nearest_users(s, materialise(spark, recommender.user_similarity(s), "user_similarity"))
+    return _neighbours(spark, root)[1]
 
 
 def recommend_for_user(spark: SparkSession, root: str) -> DataFrame:
