@@ -136,6 +136,6 @@ def merge_reviews(old: DataFrame, new_profiles: DataFrame) -> DataFrame:
     """
     latest = latest_rows(new_profiles.select("user_id", "reviews", "landed_at"), "user_id", "landed_at")
     fresh = clean_review_rows(parse_review_elements(latest.select("user_id", F.explode("reviews").alias("r"))))
-    kept = old.join(fresh.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
+    kept = old.join(fresh.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti").select(old.columns)
     # Both sides are distinct and share no (user, item).
     return kept.unionByName(fresh)

@@ -32,8 +32,11 @@ def latest_review_elements(user_reviews: DataFrame) -> DataFrame:
     return parse_review_elements(latest.select("user_id", F.explode("reviews").alias("r")))
 
 
-def parse_review_elements(elements: DataFrame) -> DataFrame:
-    """Typed review columns from ``(user_id, r)`` rows where ``r`` is the raw review struct."""
+def parse_review_elements(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed review columns from ``(user_id, r)`` rows where ``r`` is the raw review struct.
+
+    Columns named in ``keep`` stay as they are.
+    """
     posted = parse_posted_date(F.col("r.posted"))
     return elements.select(
         "user_id",
@@ -42,6 +45,7 @@ def parse_review_elements(elements: DataFrame) -> DataFrame:
         F.coalesce(F.col("r.recommend"), F.lit(False)).alias("recommend"),
         F.col("r.review").alias("review"),
         F.year(posted).cast("int").alias("year_posted"),
+        *keep,
     )
 
 

@@ -78,9 +78,13 @@ def adjusted_valence_sum(tokens: Column, lex: Column) -> Column:
     return F.aggregate(F.transform(tokens, adjusted), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def score_reviews(clean_reviews: DataFrame, lexicon: DataFrame, adjust: bool = False) -> DataFrame:
+def score_reviews(
+    clean_reviews: DataFrame, lexicon: DataFrame, adjust: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Replace each clean review's text with its sentiment class (rows may then repeat).
 
+    Columns named in ``keep`` stay besides the usual ones.
+
     The lexicon travels with the tasks and each review is scored in its row.
     """
     # The table is projected as a column first (subqueries may not sit inside lambdas);
@@ -94,10 +98,10 @@ def score_reviews(clean_reviews: DataFrame, lexicon: DataFrame, adjust: bool = F
         "__sum",
         adjusted_valence_sum(F.col("__tokens"), lex) if adjust else plain_valence_sum(F.col("__tokens"), lex),
     )
-    return _classified(summed)
+    return _classified(summed, keep)
 
 
-def _classified(summed: DataFrame) -> DataFrame:
+def _classified(summed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return summed.select(
         "user_id",
         "posted",
@@ -105,6 +109,7 @@ def _classified(summed: DataFrame) -> DataFrame:
         "recommend",
         "year_posted",
         sentiment_class(F.col("review"), compound_score(F.col("__sum"))).alias("sentiment_analysis"),
+        *keep,
     )
 
 

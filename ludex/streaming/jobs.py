@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators.latest import latest_rows
 from ludex.plans.api import developer_sentiment
-from ludex.plans.cleaning import clean_review_rows, parse_review_elements
+from ludex.plans.cleaning import drop_reason, parse_review_elements
 from ludex.plans.sentiment import score_reviews
 from ludex.session import path_exists
 from ludex.sources.literal_lines import parse_review_lines
@@ -106,12 +107,15 @@ def read_streamed_quarantine(spark: SparkSession, out: str) -> DataFrame:
 COMPACT_EVERY = 20
 
 
-def _append_batches(out: str, key: str, ts: str, schema: str, every: int):
-    """Write the newest rows of each key in a micro-batch to a ``batch_id`` folder; every ``every`` batches
-    fold everything so far into a compacted base as well."""
+def _append_batches(
+    out: str, key: str, ts: str, schema: str, every: int, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+):
+    """Write the newest rows of each key in a micro-batch, as ``prepare`` turns them out, to a
+    ``batch_id`` folder; every ``every`` batches fold everything so far into a compacted base as well."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest_rows(batch, key, ts).distinct().write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        newest = prepare(latest_rows(batch, key, ts))
+        newest.distinct().write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         if every and batch_id % every == every - 1:
             compact(batch.sparkSession, out, key, ts, schema, upto=batch_id)
 
@@ -193,40 +197,54 @@ def read_library_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- developer sentiment
 
-REVIEW_STATE_SCHEMA = f"user_id string, crawled_at timestamp_ntz, r {REVIEW_STRUCT}"
+SCORED_STATE_SCHEMA = (
+    "user_id string, posted date, item_id bigint, recommend boolean, year_posted int, sentiment_analysis int, "
+    "crawled_at timestamp_ntz, text_hash bigint"
+)
+
+
+def scored_fetches(fetches: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The scored reviews of review pages, with the fetch time and a hash in place of the text.
+
+    The hash tells reviews apart that differ in their text only.  A fetch without a valid
+    review keeps an empty row, so it still replaces older fetches.
+    """
+    elements = fetches.select("user_id", "crawled_at", F.explode_outer("reviews").alias("r"))
+    parsed = parse_review_elements(elements, keep=("crawled_at",))
+    valid = drop_reason().isNull()
+    emptied = ("posted", "item_id", "recommend", "review", "year_posted")
+    parsed = parsed.withColumns({c: F.when(valid, F.col(c)) for c in emptied}).withColumn("text_hash", F.xxhash64("review"))
+    return score_reviews(parsed, lexicon, keep=("crawled_at", "text_hash"))
 
 
 def stream_developer_sentiment(
     spark: SparkSession,
     landing: str,
-    catalog: DataFrame,
     lexicon: DataFrame,
     out: str,
     checkpoint: str,
     max_files: int | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> None:
-    """Keep per-developer negative/positive review counts current as review pages land.
+    """Score reviews as their pages land, for per-developer counts that are always current.
 
-    As for library snapshots, each micro-batch is reduced to its users' newest
-    fetches; their review elements (a fetch without reviews keeps one empty marker
-    row, so it still replaces older fetches) are appended per batch.  The counts are
-    read from the newest fetch per user (:func:`read_developer_sentiment`).
+    As for library snapshots, each micro-batch is reduced to its users' newest fetches.
+    Their reviews are scored once and stored without their texts; the counts are read
+    from the newest fetch per user (:func:`read_developer_sentiment`).
     """
     stream = _file_stream(spark, landing, USER_REVIEWS_SCHEMA, max_files)
-    newest = stream.select("user_id", "crawled_at", F.explode_outer("reviews").alias("r"))
-    handler = _append_batches(os.path.join(out, "user_reviews_state"), "user_id", "crawled_at", REVIEW_STATE_SCHEMA, compact_every)
-    _run(newest, handler, checkpoint, "developer_sentiment")
-
-
-def developer_sentiment_from_state(current: DataFrame, catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Developer sentiment from the streamed per-user review state."""
-    elements = parse_review_elements(current.where(F.col("r").isNotNull()).select("user_id", "r"))
-    clean = clean_review_rows(elements)
-    return developer_sentiment(score_reviews(clean, lexicon), catalog)
+    handler = _append_batches(
+        os.path.join(out, "scored_reviews"),
+        "user_id",
+        "crawled_at",
+        SCORED_STATE_SCHEMA,
+        compact_every,
+        lambda fetches: scored_fetches(fetches, lexicon),
+    )
+    _run(stream, handler, checkpoint, "developer_sentiment")
 
 
-def read_developer_sentiment(spark: SparkSession, out: str, catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Current per-developer review counts from the streamed state."""
-    current = current_rows(spark, os.path.join(out, "user_reviews_state"), "user_id", "crawled_at", REVIEW_STATE_SCHEMA)
-    return developer_sentiment_from_state(current, catalog, lexicon)
+def read_developer_sentiment(spark: SparkSession, out: str, catalog: DataFrame) -> DataFrame:
+    """Current per-developer review counts from the scored reviews of the stream."""
+    current = current_rows(spark, os.path.join(out, "scored_reviews"), "user_id", "crawled_at", SCORED_STATE_SCHEMA)
+    return developer_sentiment(current.where(F.col("item_id").isNotNull()), catalog)

@@ -2,16 +2,17 @@
 
 import bisect
 import os
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from ludex import jobs
-from ludex.plans.batch import merge_reviews
+from ludex.plans.batch import REVIEWS_SCHEMA, merge_reviews
 from ludex.session import new_output_dir
 from ludex.sources.literal_lines import parse_review_lines, valid_review_profiles
 from ludex.streaming import jobs as stream_jobs
-from ludex.tables import read_raw
+from ludex.tables import REVIEW_STRUCT, read_raw
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -46,6 +47,23 @@ def test_serving_sample_is_whole_table_below_cap(spark, root):
     assert_same_rows([tuple(r) for r in sample.collect()], [tuple(r) for r in jobs.library(spark, root).collect()])
 
 
+def test_merge_replaces_only_reviewed_items_of_the_newest_lines(spark):
+    # Made-up reviews.
+    day = date(2015, 5, 1)
+    old = [("ann", day, 1, True, "old", 2015), ("ann", day, 2, True, "stays", 2015), ("bob", day, 1, True, "stays", 2015)]
+
+    def line(user, text, landed):
+        return (user, [("", "Posted May 1, 2015.", "", "1", "", None, text)], datetime(2017, 5, landed))
+
+    lines = [line("ann", "newest", 2), line("ann", "newest", 2), line("ann", "late", 1), line("cat", "new", 1)]
+    merged = merge_reviews(
+        spark.createDataFrame(old, REVIEWS_SCHEMA),
+        spark.createDataFrame(lines, f"user_id string, reviews array<{REVIEW_STRUCT}>, landed_at timestamp_ntz"),
+    )
+    expected = [*old[1:], ("ann", day, 1, False, "newest", 2015), ("cat", day, 1, False, "new", 2015)]
+    assert_same_rows([tuple(r) for r in merged.collect()], expected)
+
+
 def test_merge_twice_changes_nothing(spark, root):
     lines = read_raw(spark, root, "review_lines")
     nested = valid_review_profiles(parse_review_lines(lines))
@@ -75,7 +93,7 @@ def test_streamed_developer_sentiment_equals_batch(spark, root):
     raw.repartition(4, F.xxhash64(*raw.columns)).write.parquet(landing)
     catalog, lexicon = jobs.catalog(spark, root), read_raw(spark, root, "sentiment_lexicon")
     out = os.path.join(folder, "out")
-    stream_jobs.stream_developer_sentiment(spark, landing, catalog, lexicon, out, os.path.join(folder, "cp"), max_files=1)
-    got = stream_jobs.read_developer_sentiment(spark, out, catalog, lexicon).collect()
+    stream_jobs.stream_developer_sentiment(spark, landing, lexicon, out, os.path.join(folder, "cp"), max_files=1)
+    got = stream_jobs.read_developer_sentiment(spark, out, catalog).collect()
     expected = jobs.developer_sentiment(spark, root).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])

@@ -4,7 +4,7 @@ import datetime
 
 from ludex.operators.histogram import auto_histogram, binned_density, fixed_histogram
 from ludex.operators.latest import latest_rows
-from ludex.operators.profiling import describe_numeric
+from ludex.operators.profiling import column_profile, describe_numeric
 from ludex.operators.sampling import seeded_sample
 
 
@@ -45,6 +45,19 @@ def test_seeded_sample_exact_size_and_repeatable(spark):
     assert sorted(all_rows) == sorted(df.collect())
 
 
+def test_seeded_sample_draws_the_smallest_keys_of_many_rows(spark):
+    df = spark.range(200_000)
+    got = [r.id for r in seeded_sample(df, 3_000, seed=7).collect()]
+    keyed = df.selectExpr("id", "xxhash64(id, 7) as key").toPandas().sort_values(["key", "id"])
+    assert got == keyed.id.head(3_000).tolist()
+
+
+def test_column_profile_counts_rows_and_values(spark):
+    df = spark.createDataFrame([(1, None), (2, "x"), (None, None)], "a bigint, `b.c` string")
+    got = [tuple(r) for r in column_profile(df, "t").collect()]
+    assert got == [("t", "a", "bigint", 3, 2), ("t", "b.c", "string", 3, 1)]
+
+
 def test_latest_rows_keep_ties(spark):
     t1, t2 = datetime.datetime(2017, 1, 1), datetime.datetime(2017, 2, 1)
     df = spark.createDataFrame([("a", t1, 1), ("a", t2, 2), ("a", t2, 3), ("b", t1, 4)], "k string, ts timestamp_ntz, v int")
