@@ -14,7 +14,7 @@ import sys
 from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import accumulate, chain, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 LEAF = 10  # bits of a rank that the lower bitmap level tells apart
 LOW = (1 << LEAF) - 1
 AT_ONCE = 5_000  # pieces merged in one list
-MEMORY = 300_000  # runs whose ids are kept for the texts that follow
+MEMORY = 1_000_000  # runs and pieces whose ids are kept for the texts that follow
 
 
 class RankQueueEncoder:
@@ -38,9 +38,11 @@ class RankQueueEncoder:
         with open(path, "rb") as f:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.strings = {rank: token for token, rank in self.ranks.items()}
+        single = [bytes([i]) for i in range(256)]
+        self.of_byte = np.array([self.ranks[a] for a in single], np.int32)
+        self.of_two = np.array([self.ranks.get(a + b, -1) for a in single for b in single])
         # Ids as the bytes of 32-bit numbers, which take less room and join fast.
-        self.of_piece: dict[str, bytes] = {}
-        self.of_run: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def merge(self, items: list[bytes]) -> list[bytes]:
         """The ids of each piece: always the lowest rank first, the leftmost of equal ones.
@@ -48,82 +50,81 @@ class RankQueueEncoder:
         All pieces lie in one linked list, with borders that no merge crosses.
         """
         rank_of, data = self.ranks.get, b"".join(items)
-        size = len(data)
-        starts = [0, *accumulate(map(len, items))]
-        border = bytearray(size + 1)
-        for start in starts:
-            border[start] = 1
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        pair = [-1] * size  # rank of the part at each position joined with the next part
-        buckets: dict[int, list[int]] = {}
+        starts = np.cumsum([0, *map(len, items)])
+        codes = np.frombuffer(data, np.uint8).astype(np.int64)
+        border = bytearray(len(data) + 1)
+        np.frombuffer(border, np.uint8)[starts] = 1
+        after, before = list(range(1, len(data) + 2)), list(range(-1, len(data)))
+        token, alive = array("i", self.of_byte[codes].tobytes()), bytearray(b"\1") * len(data)
+        # The rank of the part at each position joined with the next part, or -1.
+        first = np.append(self.of_two[codes[:-1] << 8 | codes[1:]], -1)
+        first[starts[1:] - 1] = -1
+        pair, order = first.tolist(), np.argsort(first, kind="stable")
+        ranks, at = np.unique(first[order], return_index=True)
+        # A bucket is a heap, as positions in order are.
+        buckets = {r: found.tolist() for r, found in zip(ranks.tolist(), np.split(order, at[1:])) if r >= 0}
         leaves, top = [0] * ((len(self.strings) >> LEAF) + 1), 0
-        changed = ((i, i + 2) for i in range(size - 1) if not border[i + 1])
-        while True:
-            for start, end in changed:
-                rank = pair[start] = rank_of(data[start:end], -1)
-                if rank in buckets:
-                    heappush(buckets[rank], start)
-                elif rank >= 0:
-                    buckets[rank] = [start]
-                    leaves[rank >> LEAF] |= 1 << (rank & LOW)
-                    top |= 1 << (rank >> LEAF)
-            if not top:
-                break
+        for rank in buckets:
+            leaves[rank >> LEAF] |= 1 << (rank & LOW)
+            top |= 1 << (rank >> LEAF)
+        while top:
             high = (top & -top).bit_length() - 1
-            rank = high << LEAF | (leaves[high] & -leaves[high]).bit_length() - 1
-            bucket, changed = buckets[rank], []
-            while bucket and not changed:
+            rank = least = high << LEAF | (leaves[high] & -leaves[high]).bit_length() - 1
+            bucket = buckets[rank]
+            while bucket and least == rank:
                 start = heappop(bucket)
                 if pair[start] != rank:
                     continue  # stale: one of the two parts has been merged since
                 middle = after[start]
                 end = after[start] = after[middle]
-                pair[start] = pair[middle] = -1
-                if not border[end]:
-                    before[end] = start
-                    changed.append((start, after[end]))
-                if not border[start]:
-                    changed.append((before[start], end))
+                before[end], token[start], alive[middle], pair[middle] = start, rank, 0, -1
+                # Nothing is joined over a border: up to 0 there are no bytes, which have no rank.
+                for left, right in ((start, 0 if border[end] else after[end]), (before[start], 0 if border[start] else end)):
+                    new = pair[left] = rank_of(data[left:right], -1)
+                    if new in buckets:
+                        heappush(buckets[new], left)
+                    elif new >= 0:
+                        buckets[new] = [left]
+                        leaves[new >> LEAF] |= 1 << (new & LOW)
+                        top |= 1 << (new >> LEAF)
+                    if 0 <= new < least:
+                        least = new
             if not bucket:
                 del buckets[rank]
-                leaves[high] &= leaves[high] - 1
+                leaves[high] ^= 1 << (rank & LOW)
                 if not leaves[high]:
-                    top &= top - 1
-        out = []
-        for at, stop in pairwise(starts):
-            ids = []
-            while at < stop:
-                ids.append(self.ranks[data[at : after[at]]])
-                at = after[at]
-            out.append(array("i", ids).tobytes())
-        return out
+                    top ^= 1 << high
+        left = np.frombuffer(alive, bool)
+        ids = np.frombuffer(token, np.int32)[left].tobytes()
+        ends = 4 * np.append(0, np.cumsum(left))[starts]
+        return [ids[a:b] for a, b in pairwise(ends.tolist())]
 
     def learn(self, new: set[str]) -> None:
         """Encodes runs that were not seen before."""
         split = {run: pieces(run) for run in new}
         unknown = []
-        for piece in set(chain.from_iterable(split.values())).difference(self.of_piece):
+        for piece in set(chain.from_iterable(split.values())).difference(self.known):
             whole = self.ranks.get(piece.encode("utf-8", "replace"))
             if whole is None:
                 unknown.append(piece)
             else:
-                self.of_piece[piece] = whole.to_bytes(4, sys.byteorder)
+                self.known[piece] = whole.to_bytes(4, sys.byteorder)
         for i in range(0, len(unknown), AT_ONCE):
             part = unknown[i : i + AT_ONCE]
-            self.of_piece.update(zip(part, self.merge([p.encode("utf-8", "replace") for p in part])))
+            self.known.update(zip(part, self.merge([p.encode("utf-8", "replace") for p in part])))
         for run, parts in split.items():
-            self.of_run[run] = b"".join(map(self.of_piece.__getitem__, parts))
+            if len(parts) > 1:
+                self.known[run] = b"".join(map(self.known.__getitem__, parts))
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each whole text, without special tokens."""
         split = [runs(text or "") for text in texts]
         words = set(chain.from_iterable(split))
-        if len(self.of_run) > MEMORY:  # bounds a task's memory; results don't depend on it
-            self.of_run.clear()
-            self.of_piece.clear()
-        self.learn(words.difference(self.of_run))
+        if len(self.known) > MEMORY:  # bounds a task's memory; results don't depend on it
+            self.known.clear()
+        self.learn(words.difference(self.known))
         for own in split:
-            yield np.frombuffer(b"".join(map(self.of_run.__getitem__, own)), np.int32)
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32)
 
     def decode(self, ids) -> bytes:
         """The bytes that the ids stand for."""
