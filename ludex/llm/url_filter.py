@@ -33,6 +33,16 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(url, pattern, 2), F.lit(""))
 
 
+def text_of(url: Column) -> Column:
+    """What the models read: all of a URL after its scheme, or the whole string if it has none.
+
+    The host's A-Z are lower-cased; null is empty.
+    """
+    after_host = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1)
+    text = F.when(url.rlike(r"^[^:/?#]*://"), F.concat(split_url(url)[0], after_host)).otherwise(url)
+    return F.coalesce(text, F.lit(""))
+
+
 def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest of the ``host/path`` rules that fits the URL, else null."""
     out = F.lit(None).cast("string")
@@ -103,11 +113,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     pages = pages.withColumns({"host": host, "path": path})
     ruled = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     pages = pages.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
-    text = F.concat("host", "path")
+    text = text_of(F.col("url"))
     by_rule = F.try_element_at(ruled, F.col("rule"))
     urls = pages.select(text.alias("url_text"), by_rule.alias("by_rule")).where("url_text != ''")
     urls = urls.groupBy("url_text", "by_rule").agg(F.count("*").alias("n"))
-    urls = urls.withColumn("half", F.pmod(F.xxhash64("url_text"), F.lit(2)))
+    # URLs that differ only in their query share a half, so that none is judged by the others.
+    page = F.regexp_extract("url_text", "^[^?#]*", 0)
+    urls = urls.withColumn("half", F.pmod(F.xxhash64(page), F.lit(2)))
     urls = stored(urls, "url_texts")
 
     spread = urls.withColumn("gram", F.explode(letters_in_context(F.col("url_text"))))

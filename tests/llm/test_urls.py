@@ -16,7 +16,7 @@ def test_hosts_paths_and_rules(spark):
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "https://x.com/de/1://b.org/": ("x.com", "/de/1://b.org/", "com/de/", "block"),
         "http://org": ("org", "", None, None),
-        "no scheme": ("", "", None, "allow"),
+        "no scheme": ("", "", None, "block"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
         "http://É.com?/fr/": ("É.com", "", None, None),
@@ -60,3 +60,22 @@ def test_scores_equal_brute_force(spark):
         text = row.host + row.path
         ratios = [math.log(chance(text, i, allow) / chance(text, i, block)) for i in range(len(text))]
         assert abs(row.score - sum(ratios) / len(text)) < 1e-9
+
+
+def test_models_read_queries_and_urls_without_scheme(spark):
+    # Made-up URLs that only their queries tell apart.
+    good = [f"http://site{i}.com/fr/go?library-book{i % 3}" for i in range(8)]
+    bad = [f"http://site{i}.com/de/go?casino-bonus{i % 3}#win" for i in range(8)]
+    asked = {
+        "http://forum.net/go?library-book": ("forum.net", "/go", "allow"),
+        "http://forum.net/go?casino-bonus": ("forum.net", "/go", "block"),
+        "http://forum.net/go#casino-bonus": ("forum.net", "/go", "block"),
+        "forum.net/go?library-book": ("", "", "allow"),
+        "forum.net/go?casino-bonus": ("", "", "block"),
+        "casino-bonus?casino-bonus=://x": ("x", "", "block"),
+    }
+    pages = spark.createDataFrame([(u,) for u in [*good, *bad, *asked]], "url string")
+    rows = [r for r in url_filter.judge_urls(pages, RULES).collect() if r.rule is None]
+    assert {r.url: (r["host"], r.path, r.verdict) for r in rows} == asked
+    scores = {r.url: r.score for r in rows}
+    assert scores["forum.net/go?casino-bonus"] == scores["http://forum.net/go?casino-bonus"]
