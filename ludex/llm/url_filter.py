@@ -19,7 +19,7 @@ from ludex.llm.tables import stored
 ORDER = 4  # characters of context
 PRIOR = 2.0  # weight of the next shorter context, in observations
 LETTERS = 128  # characters that the models tell apart
-START, OTHER = "\u0002", "\u007f"
+START = "\u0002"
 
 #: Which rules' halves each model counts: all for verdicts, one half to judge the other.
 MODELS = {"all": (0, 1), "first": (1,), "second": (0,)}
@@ -33,14 +33,21 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(url, pattern, 2), F.lit(""))
 
 
+def in_ascii(text: Column) -> Column:
+    """The text with each character beyond ASCII as its percent-encoded UTF-8 bytes."""
+    letters = F.transform(F.split(text, ""), lambda c: F.when(F.ascii(c) > 127, F.url_encode(c)).otherwise(c))
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.array_join(letters, "")).otherwise(text)
+
+
 def text_of(url: Column) -> Column:
     """What the models read: all of a URL after its scheme, or the whole string if it has none.
 
-    The host's A-Z are lower-cased; null is empty.
+    The host's A-Z are lower-cased; null is empty.  The text is ASCII, which bounds the
+    number of letter pairs.
     """
     after_host = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1)
     text = F.when(url.rlike(r"^[^:/?#]*://"), F.concat(split_url(url)[0], after_host)).otherwise(url)
-    return F.coalesce(text, F.lit(""))
+    return in_ascii(F.coalesce(text, F.lit("")))
 
 
 def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
@@ -54,11 +61,8 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def letters_in_context(text: Column) -> Column:
-    """array<string>: each character of the text after its ``ORDER`` predecessors.
-
-    Characters beyond ASCII are one letter, which bounds the number of letter pairs.
-    """
-    padded = F.concat(F.lit(START * ORDER), F.regexp_replace(text, r"[^\x00-\x7F]", OTHER))
+    """array<string>: each character of the text after its ``ORDER`` predecessors."""
+    padded = F.concat(F.lit(START * ORDER), text)
     return F.transform(F.sequence(F.lit(1), F.char_length(text)), lambda i: F.substring(padded, i, ORDER + 1))
 
 

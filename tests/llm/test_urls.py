@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from urllib.parse import quote
 
 from ludex.llm import url_filter
 
@@ -79,3 +80,17 @@ def test_models_read_queries_and_urls_without_scheme(spark):
     assert {r.url: (r["host"], r.path, r.verdict) for r in rows} == asked
     scores = {r.url: r.score for r in rows}
     assert scores["forum.net/go?casino-bonus"] == scores["http://forum.net/go?casino-bonus"]
+
+
+def test_letters_beyond_ascii_are_told_apart(spark):
+    # Made-up URLs of equal shape: two Cyrillic words, and an emoji.
+    good = [f"http://site{i}.com/fr/книга{i % 3}" for i in range(8)]
+    bad = [f"http://site{i}.com/de/казно{i % 3}" for i in range(8)]
+    asked = {"http://forum.net/книга": "allow", "http://forum.net/казно": "block"}
+    odd = ["http://forum.net/😀é +%", "http://forum.net/" + quote("😀é") + " +%"]
+    encoded = ["http://forum.net/" + quote(u.rpartition("/")[2]) for u in asked]
+    pages = spark.createDataFrame([(u,) for u in [*good, *bad, *asked, *encoded, *odd]], "url string")
+    rows = {r.url: r for r in url_filter.judge_urls(pages, RULES).collect()}
+    assert {u: rows[u].verdict for u in asked} == asked
+    for raw, same in zip([*asked, odd[0]], [*encoded, odd[1]]):
+        assert rows[raw].score == rows[same].score
