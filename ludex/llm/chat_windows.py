@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
+MARKS = 3  # control tokens around each turn's role and text
 
 #: Strings that must not occur in a text as they are: the template's own marks, and
 #: those that tokenizers of common chat models read as control tokens.
@@ -33,25 +34,34 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def about_tokens(text: Column) -> Column:
-    """A token count good enough for budgets: one for each four bytes, and three marks."""
-    return F.ceil(F.octet_length(text) / 4) + 3
+def most_tokens(text: Column) -> Column:
+    """As many tokens as the text can have: a byte-level token has at least one byte."""
+    return F.octet_length(text)
 
 
-def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens=about_tokens) -> DataFrame:
+def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens: Column | None = None) -> DataFrame:
     """Windows of each conversation: conv_id, window (from 0), repeated, segments.
 
     ``repeated`` is the number of turns at the window's start that other windows hold as
     new.  A window has at most ``budget`` tokens, unless a single turn (with the system
     turn and history) needs more: it is never cut.  ``history`` bounds the repeated turns
-    besides the system turn.  Turns go by turn number, role and text; null texts and roles
+    besides the system turn.
+
+    ``tokens`` is a column of ``turns`` with the exact tokens of each turn's escaped role
+    and text, such as sums of ``token_counts.token_total``; it fills windows up to the
+    budget.  Without it, or where it is null, each byte counts as a token, so that no
+    tokenizer exceeds the budget.  The template's marks are one token each.
+
+    Turns go by turn number, role and text; null texts and roles
     are empty, null conversation ids form one conversation.  Repeated rows are turns of
     their own; other columns are left out.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     whole = Window.partitionBy("conv_id")
-    turns = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens(text).cast("long").alias("tokens"))
+    most = most_tokens(escape(role)) + most_tokens(escape(text))
+    count = (most if tokens is None else F.coalesce(tokens, most)) + MARKS
+    turns = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), count.cast("long").alias("tokens"))
     turns = turns.withColumn("place", F.row_number().over(by_turn)).withColumn("system", (F.col("place") == 1) & (F.col("role") == "system"))
     turns = turns.withColumns({
         "end": F.sum(F.when(F.col("system"), 0).otherwise(F.col("tokens"))).over(by_turn.rowsBetween(Window.unboundedPreceding, 0)),

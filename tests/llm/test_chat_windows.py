@@ -47,6 +47,22 @@ def test_windows_keep_budget_system_turn_and_history(spark):
     assert any(w.repeated > 1 for w in windows)
 
 
+def test_budget_holds_for_any_tokenizer_and_exact_counts_fill_it(spark):
+    # Made-up turns in Chinese, where a character can take three tokens.
+    turns = [(1, i, "assistant" if i % 2 else "user", "书" * (i % 7 + 1)) for i in range(60)]
+    turns = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+
+    def lengths(size, **given):
+        windows = chat.chat_windows(turns, 200, 40, **given).select(chat.formatted(F.col("segments")).alias("text")).collect()
+        split = [[t[len(chat.TURN) :].split(chat.TEXT) for t in w.text.split(chat.END)[:-1]] for w in windows]
+        return [sum(size(role) + size(text) + 3 for role, text in w) for w in split]
+
+    safe = lengths(lambda s: len(s.encode()))
+    exact = lengths(len, tokens=F.char_length("role") + F.char_length("text"))
+    assert max(safe) <= 200 and max(exact) <= 200
+    assert len(exact) < len(safe)
+
+
 def test_no_turns_and_no_python(spark, capsys):
     assert chat.format_round_trip(frame(spark).limit(0)).collect() == []
     chat.format_round_trip(frame(spark)).explain()
