@@ -26,5 +26,15 @@ def test_shards_are_even_and_slots_gapless(spark, shards):
     assert max(sizes) - min(sizes) <= 2 * max(r.size for r in rows)
 
 
+def test_equal_texts_share_a_shard_beside_a_hot_text(spark):
+    texts = ["hot text"] * 2_000 + [f"text {i // 3}" for i in range(3_000)] + ["long " * 20]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    held = defaultdict(set)
+    for row in sharding.assign_shards(docs, 7).collect():
+        held[texts[row.doc_id]].add(row.shard)
+    assert len(held.pop("hot text")) > 1
+    assert {len(shards) for shards in held.values()} == {1}
+
+
 def test_no_documents(spark):
     assert sharding.assign_shards(spark.createDataFrame([], "doc_id long, text string"), 4).collect() == []
