@@ -1,8 +1,10 @@
 """Jaccard join of documents on five-word shingles with a MinHash LSH forest.
 
 Each tree orders the documents by a long MinHash signature of its own, like a sorted
-prefix trie.  Neighbours in that order share the longest prefixes; shorter ones are taken
-down to the depth at which all trees together reach the target recall.  Neighbours whose
+prefix trie.  A document's candidates are its neighbour in that order and the first
+document on each prefix that it shares, from the whole signature down to the length at
+which all trees together reach the target recall.  No document stops at a longer prefix
+because it has candidates already: it may have links beyond them.  Candidates whose
 sketches agree are linked, and within each linked group every pair of texts is then
 verified on its exact shingle sets.
 
@@ -39,6 +41,12 @@ def prefix_length(similarity: float, recall: float = RECALL) -> int:
     return max(fits, default=1)
 
 
+def longer_prefixes(length: int) -> list[int]:
+    """For each prefix longer than ``length``, the lowest bit of ``rest`` that belongs to it."""
+    more = DEPTH - length
+    return [63 // more * i for i in reversed(range(more))]
+
+
 def text_node(text: Column) -> Column:
     """The number that stands for a text in the graph; null is an empty text."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
@@ -48,6 +56,8 @@ def signatures(texts: DataFrame, length: int) -> DataFrame:
     """A row for each text and tree: node, tree, prefix, rest of the signature, sketch."""
     factors = permutations(TREES * DEPTH)
     weights = permutations(length).ravel()
+    lowest = longer_prefixes(length)
+    mask = np.uint64((1 << 63 // max(1, len(lowest))) - 1)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -62,8 +72,10 @@ def signatures(texts: DataFrame, length: int) -> DataFrame:
             values = np.stack(rows)
             trees = values.reshape(len(rows), TREES, DEPTH)
             prefix = (trees[:, :, :length] * weights).sum(2, dtype=np.uint64).view(np.int64)
-            rest = trees[:, :, length:]
-            rest = (rest[:, :, 0] << np.uint64(31) | rest[:, :, -1] >> np.uint64(1)).view(np.int64)
+            rest = np.zeros(prefix.shape, np.uint64)
+            for i, low in enumerate(lowest, length):
+                rest |= (trees[:, :, i] & mask) << np.uint64(low)
+            rest = rest.view(np.int64)
             bits = np.packbits((values[:, : 64 * SKETCH] & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
             yield pd.DataFrame({"node": nodes, "prefixes": [*prefix], "rests": [*rest], "sketch": [*bits]})
 
@@ -74,11 +86,17 @@ def signatures(texts: DataFrame, length: int) -> DataFrame:
 
 
 def candidate_links(signed: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) between texts next to each other on a shared prefix whose sketches agree."""
+    """Links (a, b) between texts whose sketches agree: neighbours on a shared prefix, and
+    each text with the first one on every prefix that it shares."""
     order = Window.partitionBy("tree", "prefix").orderBy("rest", "node")
     one = F.struct("node", "sketch")
-    pairs = signed.select("node", "sketch", F.lag(one).over(order).alias("last"), F.first(one).over(order).alias("top"))
-    pairs = pairs.where("last is not null").select("node", "sketch", F.explode(F.array_distinct(F.array("last", "top"))).alias("other"))
+    pairs = signed.withColumns({"last": F.lag(one).over(order), "before": F.lag("rest").over(order), "top": F.first(one).over(order)})
+    tops = ["top"]
+    for low in longer_prefixes(prefix_length(least)):
+        opens = F.col("before").isNull() | (F.shiftright("rest", low) != F.shiftright("before", low))
+        tops.append(F.last(F.when(opens, one), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    pairs = pairs.select("node", "sketch", "last", F.array_distinct(F.array("last", *tops)).alias("others"))
+    pairs = pairs.where("last is not null").select("node", "sketch", F.explode("others").alias("other")).where("other.node != node")
     differ = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other.sketch", F.lit(i)))) for i in range(SKETCH))
     # A bit differs for half of the MinHash values that differ.
     alike = 1 - 2 * differ / (64 * SKETCH)

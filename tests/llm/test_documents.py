@@ -54,6 +54,21 @@ def test_links_and_classes(spark, texts, monkeypatch):
     assert near_duplicates.similar_documents(docs.limit(0)).collect() == []
 
 
+def test_candidates_on_every_shared_prefix(spark):
+    # Texts 10 and 30 agree; 5 opens their shortest prefix, and 20 stands between them.
+    rest = 1 << 42
+    rows = [(5, [0x5555555555555555] * 2, 0, 1, 0), (10, [0, 0], 0, 1, rest), (20, [-1, -1], 0, 1, rest), (30, [0, 0], 0, 1, rest)]
+    signed = spark.createDataFrame(rows, "node long, sketch array<long>, tree int, prefix long, rest long")
+    assert [(r.a, r.b) for r in near_duplicates.candidate_links(signed, 0.8).collect()] == [(30, 10)]
+
+
+def test_links_of_nearly_equal_texts_only(spark):
+    base = [f"word{i}" for i in range(400)]
+    texts = [" ".join(base), " ".join([*base[:-1], "other"]), " ".join([*base[:320], *(f"new{i}" for i in range(80))])]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.links for r in near_duplicates.similar_documents(docs, 0.95).collect()} == {0: 1, 1: 1, 2: 0}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
