@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import sys
 from array import array
 from collections.abc import Iterator
@@ -18,8 +19,10 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from ludex.llm.pretokens import pieces, runs
 from ludex.llm.token_counts import vocabulary_path
@@ -28,7 +31,10 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 LEAF = 10  # bits of a rank that the lower bitmap level tells apart
 LOW = (1 << LEAF) - 1
 AT_ONCE = 5_000  # pieces merged in one list
-MEMORY = 1_000_000  # runs and pieces whose ids are kept for the texts that follow
+ROOM = 64 << 20  # bytes for runs and pieces whose ids are kept for the texts that follow
+ENTRY = 250  # bytes of such an entry besides its letters and ids
+LONG = 200  # letters from which a run is not kept
+TEXT_AT_ONCE = 1 << 20  # bytes of text encoded together
 
 
 class RankQueueEncoder:
@@ -43,6 +49,7 @@ class RankQueueEncoder:
         self.of_two = np.array([self.ranks.get(a + b, -1) for a in single for b in single])
         # Ids as the bytes of 32-bit numbers, which take less room and join fast.
         self.known: dict[str, bytes] = {}
+        self.room = ROOM
 
     def merge(self, items: list[bytes]) -> list[bytes]:
         """The ids of each piece: always the lowest rank first, the leftmost of equal ones.
@@ -116,15 +123,22 @@ class RankQueueEncoder:
             if len(parts) > 1:
                 self.known[run] = b"".join(map(self.known.__getitem__, parts))
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each whole text, without special tokens."""
         split = [runs(text or "") for text in texts]
-        words = set(chain.from_iterable(split))
-        if len(self.known) > MEMORY:  # bounds a task's memory; results don't depend on it
-            self.known.clear()
-        self.learn(words.difference(self.known))
-        for own in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32)
+        new = set(chain.from_iterable(split)).difference(self.known)
+        before = len(self.known)
+        self.learn(new)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in split]
+        # What stays known is bounded by its bytes; results don't depend on it.
+        for run in new:
+            if len(run) > LONG:
+                for part in {run, *pieces(run)}:
+                    self.known.pop(part, None)
+        self.room -= ENTRY * (len(self.known) - before)
+        if self.room < 0:
+            self.known, self.room = {}, ROOM
+        return ids
 
     def decode(self, ids) -> bytes:
         """The bytes that the ids stand for."""
@@ -137,6 +151,15 @@ def encoder(path: str) -> RankQueueEncoder:
     return RankQueueEncoder(path)
 
 
+def slices(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``TEXT_AT_ONCE`` bytes of text, so that what is made of
+    very long texts never piles up."""
+    sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).to_numpy()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_AT_ONCE, prepend=-1))
+    for start, end in pairwise([*starts.tolist(), part.num_rows]):
+        yield part.slice(start, end - start)
+
+
 def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     """The documents with their text's token ids as ``token_ids`` (array<int>; null text: empty).
 
@@ -147,16 +170,14 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = encoder(path).encode
-        for part in parts:
-            # A few documents at a time, so that ids of very long texts never pile up.
-            for rows in (part.slice(i, 500) for i in range(0, part.num_rows, 500)):
-                ids = [*of(rows.column("text").to_pylist())]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
-                yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "token_ids"])
+        for rows in chain.from_iterable(map(slices, parts)):
+            ids = of(rows.column("text").to_pylist())
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
+            yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "token_ids"])
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(batches, f"{columns}, token_ids array<int>")
+    kept = [StructField(f.name, f.dataType) for f in docs.schema]
+    return docs.mapInArrow(batches, StructType([*kept, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def decode(ids: Column, path: str | None = None) -> Column:
@@ -175,12 +196,24 @@ def encode_round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Per document: token count, a digest of its ids, and a digest of the ids decoded again.
 
     Equal digests of text and decoded ids prove that nothing was lost.  Null texts count
-    as empty; repeated rows stay repeated.
+    as empty; repeated rows stay repeated.  Ids are encoded and decoded in one pass and
+    never leave the task.
     """
-    coded = encode(docs.select("doc_id", "text"), path)
-    return coded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), path), 256).alias("decoded_sha256"),
-    )
+    path = path or vocabulary_path(RANKS)
+    docs = docs.select("doc_id", "text")
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(path)
+        for rows in chain.from_iterable(map(slices, parts)):
+            counts, digests = [], []
+            for ids in own.encode(rows.column("text").to_pylist()):
+                ids = ids.tolist()
+                written = ",".join(map(str, ids)).encode(), own.decode(ids)
+                counts.append(len(ids))
+                digests.append([hashlib.sha256(data).hexdigest() for data in written])
+            columns = [rows.column("doc_id"), pa.array(counts, pa.int64()), *(pa.array(d, pa.string()) for d in zip(*digests))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kinds = StructType([StructField("doc_id", docs.schema["doc_id"].dataType)])
+    kinds = kinds.add("n_tokens", "long").add("ids_sha256", StringType()).add("decoded_sha256", StringType())
+    return docs.mapInArrow(batches, kinds)

@@ -4,23 +4,29 @@ MinHash compares sets of like size only, so items are partitioned by size and do
 are cut into overlapping windows that suit each partition.  A window that holds an item
 shares one of its MinHash values almost surely.  What is found so is then verified: the
 share of an item's five-word shingles that the whole document holds.
+
+Items of fewer than five words are looked for as they are: as a run of words.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.shingles import minima, permutations, shingles, signature
+from ludex.llm.shingles import WORDS, minima, permutations, shingles, signature, words
 from ludex.llm.sieve import passes, sieve
 from ludex.llm.tables import stored
 
 SIMILARITY = 0.8
 VALUES = 32  # MinHash values of an item or window
+SHORT = 60  # size class of items of no words; those of one to four words have the next ones
+TOGETHER = 256  # candidate items that are verified against a document at once
 
 
 def mixed(values: np.ndarray, size_class: int) -> np.ndarray:
@@ -30,18 +36,28 @@ def mixed(values: np.ndarray, size_class: int) -> np.ndarray:
     return keys ^ keys >> np.uint64(32)
 
 
+def run_keys(text: str | None, count: int) -> np.ndarray:
+    """One key for each run of ``count`` words."""
+    return mixed((shingles(text, count) >> np.uint64(32))[None], SHORT + count)[0]
+
+
 def item_keys(items: DataFrame) -> DataFrame:
-    """item_id, size class and keys of each item of at least five words."""
+    """item, size class and keys of each item that holds a word."""
     factors = permutations(VALUES)
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for item, text in zip(batch.item, batch.text):
-                own = np.unique(shingles(text))
-                if len(own):
+                count = len(words(text))
+                if count >= WORDS:
+                    own = np.unique(shingles(text))
                     size_class = len(own).bit_length()
                     found = mixed(signature(own, factors)[:, None], size_class)[:, 0]
-                    yield pd.DataFrame({"item": item, "size_class": size_class, "key": found.view(np.int64)})
+                elif count:
+                    size_class, found = SHORT + count, run_keys(text, count)
+                else:
+                    continue
+                yield pd.DataFrame({"item": item, "size_class": size_class, "key": found.view(np.int64)})
 
     return items.select("item", "text").mapInPandas(keys, "item long, size_class int, key long")
 
@@ -65,9 +81,8 @@ def window_keys(own: np.ndarray, classes: list[int], factors: np.ndarray) -> Ite
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """A row for each document and test item it contains: doc_id, item_id, containment.
 
-    Items of fewer than five words are not looked for, as clean text holds them too.
-    Null texts contain nothing.  Repeated documents each get their rows, repeated rows of
-    an item count once.
+    Items without any word are not looked for.  Null texts contain nothing.  Repeated
+    documents each get their rows, repeated rows of an item count once.
     """
     items = items.where("text is not null").select("item_id", "text").distinct()
     items = stored(items.withColumn("item", F.xxhash64("item_id", "text")), "test_items")
@@ -80,7 +95,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) ->
             found = []
             for text in batch.text:
                 own, held = shingles(text), []
-                for key in window_keys(own, classes, factors) if len(own) else ():
+                windows = window_keys(own, [c for c in classes if c < SHORT], factors) if len(own) else ()
+                for key in chain(windows, (run_keys(text, c - SHORT) for c in classes if c > SHORT)):
                     held.append(key[passes(bits, key)].view(np.int64))
                 found.append(np.unique(np.concatenate(held)) if held else [])
             batch["keys"] = found
@@ -89,15 +105,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) ->
     texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("doc"))
     found = stored(texts.mapInPandas(hits, "doc_id long, text string, doc long, keys array<long>"), "leak_hits")
     pairs = found.select("doc", F.explode("keys").alias("key")).distinct().join(keys, "key").select("doc", "item").distinct()
-    asked = pairs.join(items, "item").groupBy("doc").agg(F.collect_list(F.struct("item_id", F.col("text").alias("item_text"))).alias("items"))
+    pairs = stored(pairs, "leak_candidates")
+    # A document that quotes a whole benchmark is verified in parts.
+    parts = pairs.groupBy("doc").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
+    asked = pairs.join(parts, "doc").join(items, "item").groupBy("doc", F.pmod("item", "parts"))
+    asked = asked.agg(F.collect_list(F.struct("item_id", F.col("text").alias("item_text"))).alias("items")).select("doc", "items")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc, text, candidates in zip(batch.doc, batch.text, batch["items"]):
-                own, rows = shingles(text), []
+                own, rows = functools.cache(lambda count: shingles(text, count)), []
                 for item in candidates:
                     sought = np.unique(shingles(item["item_text"]))
-                    rows.append((doc, item["item_id"], np.isin(sought, own).mean()))
+                    rows.append((doc, item["item_id"], np.isin(sought, own(min(WORDS, len(words(item["item_text"]))))).mean()))
                 yield pd.DataFrame(rows, columns=["doc", "item_id", "containment"]).astype({"item_id": "Int64"})
 
     distinct = found.groupBy("doc").agg(F.first("text").alias("text"))
@@ -108,5 +128,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) ->
 
 def without_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The documents that contain no test item; rows and columns stay as they are."""
-    leaks = stored(find_leaks(docs, items, least).select(F.col("doc_id").alias("leaked")).distinct(), "leaked")
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    leaks = stored(find_leaks(docs, items, least).select("doc_id").distinct(), "leaked")
+    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.doc_id), "left_anti")

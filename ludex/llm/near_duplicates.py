@@ -192,8 +192,8 @@ def similar_documents(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     ``links`` counts the other texts of similarity ``least`` or more, ``copies`` the
     documents with the very same text.  ``class_id`` is the smallest doc_id that can be
-    reached over links and equal texts.  Texts of fewer than five words have no links; a
-    null text equals an empty one.  Repeated rows stay repeated.
+    reached over links and equal texts.  A text of fewer than five words is linked to those
+    with the same words; a null text equals an empty one.  Repeated rows stay repeated.
     """
     return classified(docs, least).select("doc_id", "class_id", "links", "copies")
 

@@ -15,18 +15,19 @@ words = re.compile(r"\w+").findall
 number_of = Memo(lambda word: int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little"), 100_000)
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """A hash for each run of five words, in order; case and punctuation don't matter.
+def shingles(text: str | None, size: int = WORDS) -> np.ndarray:
+    """A hash for each run of ``size`` words, in order; case and punctuation don't matter.
 
-    Texts of fewer than five words have none.
+    A shorter text has one hash, that of all its words; a text without words has none.
     """
     found = words((text or "").lower())
-    if len(found) < WORDS:
+    if not found:
         return np.empty(0, np.uint64)
+    size = min(size, len(found))
     numbers = np.fromiter(map(number_of.__getitem__, found), np.uint64, len(found))
-    count = len(found) - WORDS + 1
+    count = len(found) - size + 1
     out = numbers[:count].copy()
-    for i in range(1, WORDS):
+    for i in range(1, size):
         out *= np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(31)
         out += numbers[i : count + i]

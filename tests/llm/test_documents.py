@@ -15,7 +15,7 @@ from tests.conftest import data_dir
 
 def sets(text):
     w = words((text or "").lower())
-    return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,7 @@ def texts():
     pick = random.Random(4)
     word = lambda: "".join(pick.choice("abcdefgh") for _ in range(5))
     passage = " ".join(word() for _ in range(30))
-    out = ["", None, "four words are here", "a b c d e"]
+    out = ["", None, "four words are here", "a b c d e", "Four words, are here!", "...", "two words"]
     for group in range(12):
         base = [word() for _ in range(120)]
         for _ in range(group + 1):
@@ -32,7 +32,7 @@ def texts():
             for _ in range(pick.randint(0, 3)):
                 copy[pick.randrange(120)] = word()
             out.append(" ".join(copy) + (" " + passage if group % 3 == 0 else ""))
-    return out + out[10:20] + [out[30].upper() + "!"] + [" ".join(word() for _ in range(30_000))]
+    return out + out[13:23] + [out[33].upper() + "!"] + [" ".join(word() for _ in range(30_000))]
 
 
 def test_links_and_classes(spark, texts, monkeypatch):
@@ -81,15 +81,21 @@ def test_leaks_equal_brute_force(spark, texts):
     items = [" ".join(long[s : s + n]) for s, n in ((0, 5), (29_950, 50), (7_777, 40), (500, 200))]
     changed = items[2].split()
     changed[0] = "other"
-    items += [" ".join(changed), "a b c d e", "four words are here", "", None, " ".join(pick.sample(long, 40)), texts[9]]
-    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
+    items += [" ".join(changed), "a b c d e", "four words are here", "", None, " ".join(pick.sample(long, 40)), texts[12]]
+    items += [long[4_000], " ".join(long[8:11]).upper(), "words are there", "?!"]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, item_id int, leaked int")
     tests = spark.createDataFrame([*enumerate(items), (0, items[0])], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.containment for r in find_leaks(docs, tests).collect()}
     expected = {}
     for d, text in enumerate(texts):
         for i, item in enumerate(items):
-            sought = sets(item)
-            if sought and (share := len(sought & sets(text)) / len(sought)) >= 0.8:
+            sought, run = sets(item), words((item or "").lower())
+            if 0 < len(run) < 5:
+                held = words((text or "").lower())
+                share = float(any(held[j : j + len(run)] == run for j in range(len(held))))
+            else:
+                share = len(sought & sets(text)) / max(1, len(sought))
+            if share >= 0.8:
                 expected[d, i] = share
     assert got == pytest.approx(expected)
     leaked = {d for d, _ in expected}
