@@ -5,12 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import byte_bpe, decontaminate, near_duplicates, nearest, quality, sharding, token_counts, url_filter, warc
+from ludex.llm import (
+    byte_bpe,
+    decontaminate,
+    filter_audit,
+    impact_search,
+    near_duplicates,
+    nearest,
+    quality,
+    sharding,
+    token_counts,
+    url_filter,
+    warc,
+    whitening,
+)
 from ludex.llm.tables import read_table
 
 TOKEN_LIMIT = 512
 SHARDS = 40
 NEIGHBOURS = 5
+INNER_PRODUCT_STEPS = 256  # whole numbers between 0 and 1
 URL_RULES = {
     "org/": "allow",
     "example.org/es/": "block",
@@ -70,3 +84,19 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of similar texts that each document belongs to, and its number of links."""
     return near_duplicates.similar_documents(read_table(spark, root, "documents"))
+
+
+def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened components of every vector, with the quality of the fit."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def highest_vector_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products for each vector whose id is divisible by 50."""
+    vectors = read_table(spark, root, "embeddings")
+    return impact_search.highest_products(vectors, vectors.where("vec_id % 50 = 0"), NEIGHBOURS, INNER_PRODUCT_STEPS)
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source at every step of every order."""
+    return filter_audit.audit_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
