@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.plans import api, exploration, recommender
+from ludex.plans import activity, api, exploration, recommender, reports
 from ludex.plans.batch import (
     export_served_csv as _export_served_csv,
     write_clean_reviews as _write_clean_reviews,
@@ -475,6 +475,33 @@ def approx_playtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return exploration.approx_playtime_quantiles(library(spark, root))
 
 
+# ---------------------------------------------------------------- reports
+
+def monthly_item_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes gained and players per item and month, from successive profile fetches."""
+    return activity.monthly_item_activity(read_raw(spark, root, "user_library"))
+
+
+def table_link_report(spark: SparkSession, root: str) -> DataFrame:
+    """Library and review rows without a partner in the tables the answers join them to."""
+    return reports.table_link_report(library(spark, root), reviews(spark, root), catalog(spark, root))
+
+
+def review_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Review lengths in words for each sentiment class, with exact quantiles."""
+    return reports.review_length_profile(reviews(spark, root), read_raw(spark, root, "sentiment_lexicon"))
+
+
+def item_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Players, playtime, reviews and their mood on one row for each item."""
+    return reports.item_overview(catalog(spark, root), library(spark, root), scored(spark, root))
+
+
+def lexicon_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Words the lexicon lacks, with how strongly each goes with recommending an item."""
+    return reports.lexicon_candidates(reviews(spark, root), read_raw(spark, root, "sentiment_lexicon"))
+
+
 # ---------------------------------------------------------------- recommendation
 
 def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

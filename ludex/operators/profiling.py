@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.operators.quantiles import exact_quantiles, value_counts
+
+QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
+
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per top-level column: Spark type, row count and non-null count (one pass)."""
@@ -72,22 +76,26 @@ def nested_null_profile(df: DataFrame, array_col: str, table_name: str) -> DataF
 def describe_numeric(df: DataFrame, columns: list[str], table_name: str) -> DataFrame:
     """count, mean, sample std, min, exact quartiles (linear interpolation) and max per column.
 
-    The columns are unpivoted to (column_name, value) and aggregated per column, so the
-    exact percentile keeps one value-count map per column and combines partially.
+    The columns are unpivoted to (column_name, value) and counted by value; everything
+    follows from these counts, so no task needs all values of a column.
     """
     long = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in columns])
         ).alias("kv")
     ).select(F.col("kv.k").alias("column_name"), F.col("kv.v").alias("v"))
-    stats = long.where(F.col("v").isNotNull()).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
+    counts = value_counts(long, "column_name", "v")
+    means = counts.groupBy("column_name").agg(
+        F.sum("n").alias("count"),
+        (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"),
         F.min("v").alias("min"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max("v").alias("max"),
     )
+    # Squares of distances from the mean: sums of large squares would cancel out.
+    spread = counts.join(means, "column_name").groupBy("column_name").agg(F.sum(F.col("n") * F.pow(F.col("v") - F.col("mean"), 2)).alias("squares"))
+    quantiles = exact_quantiles(counts, "column_name", "v", QUARTILES)
+    stats = means.join(spread, "column_name").join(quantiles, "column_name")
+    stats = stats.withColumn("std", F.when(F.col("count") > 1, F.sqrt(F.col("squares") / (F.col("count") - 1))))
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(F.broadcast(stats), "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
@@ -96,9 +104,7 @@ def describe_numeric(df: DataFrame, columns: list[str], table_name: str) -> Data
         F.col("mean").cast("double").alias("mean"),
         F.col("std").cast("double").alias("std"),
         F.col("min").cast("double").alias("min"),
-        F.col("q")[0].cast("double").alias("q25"),
-        F.col("q")[1].cast("double").alias("median"),
-        F.col("q")[2].cast("double").alias("q75"),
+        *QUARTILES,
         F.col("max").cast("double").alias("max"),
     )
 
