@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.operators.quantiles import exact_quantiles, value_counts
+from ludex.session import written
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
@@ -84,7 +85,7 @@ def describe_numeric(df: DataFrame, columns: list[str], table_name: str) -> Data
             F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in columns])
         ).alias("kv")
     ).select(F.col("kv.k").alias("column_name"), F.col("kv.v").alias("v"))
-    counts = value_counts(long, "column_name", "v")
+    counts = written(value_counts(long, "column_name", "v"), "value_counts")
     means = counts.groupBy("column_name").agg(
         F.sum("n").alias("count"),
         (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ludex.functions.text import lexicon_tokens
 from ludex.operators.quantiles import exact_quantiles, value_counts
 from ludex.plans.sentiment import score_reviews
+from ludex.session import written
 
 LINKS = ("library_item_id", "library_item_name", "review_item_id", "review_user_id")
 LENGTH_SHARES = {"q25": 0.25, "median": 0.5, "q75": 0.75, "q90": 0.9, "q99": 0.99}
@@ -50,7 +51,7 @@ def table_link_report(library: DataFrame, reviews: DataFrame, catalog: DataFrame
 def review_length_profile(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distribution of review lengths in words for each sentiment class, quantiles exact."""
     counted = reviews.withColumn("words", F.size(lexicon_tokens(F.col("review"))).cast("bigint"))
-    counts = value_counts(score_reviews(counted, lexicon, keep=("words",)), "sentiment_analysis", "words")
+    counts = written(value_counts(score_reviews(counted, lexicon, keep=("words",)), "sentiment_analysis", "words"), "value_counts")
     stats = counts.groupBy("sentiment_analysis").agg(
         F.sum("n").alias("n_reviews"),
         (F.sum(F.col("words") * F.col("n")) / F.sum("n")).alias("mean_words"),
@@ -71,14 +72,15 @@ def item_overview(catalog: DataFrame, library: DataFrame, scored: DataFrame) ->
     """
     none = F.lit(None)
     plays = library.select("user_id", "item_id", F.col("playtime_forever").alias("minutes"), *[none.cast(k).alias(c) for c, k in (("recommend", "boolean"), ("mood", "int"))])
-    written = scored.select("user_id", "item_id", none.cast("bigint").alias("minutes"), "recommend", F.col("sentiment_analysis").alias("mood"))
-    pairs = plays.unionByName(written).where("item_id is not null").groupBy("user_id", "item_id").agg(
+    reviewed = scored.select("user_id", "item_id", none.cast("bigint").alias("minutes"), "recommend", F.col("sentiment_analysis").alias("mood"))
+    pairs = plays.unionByName(reviewed).where("item_id is not null").groupBy("user_id", "item_id").agg(
         F.max("minutes").alias("minutes"),
         F.count("mood").alias("n_reviews"),
         F.count_if(F.col("recommend")).alias("n_recommended"),
         F.count_if(F.col("mood") == 0).alias("n_negative"),
         F.count_if(F.col("mood") == 2).alias("n_positive"),
     )
+    pairs = written(pairs, "user_items")
     sums = {"n_reviews": F.sum("n_reviews"), "n_recommended": F.sum("n_recommended"), "n_negative": F.sum("n_negative"), "n_positive": F.sum("n_positive")}
     items = pairs.groupBy("item_id").agg(
         F.count("minutes").alias("n_players"),
@@ -100,8 +102,9 @@ def lexicon_candidates(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     The score is above 0.5 for words that go with recommending an item.  A review counts
     once for each of its words.
     """
+    reviews = written(reviews.select("recommend", F.array_distinct(lexicon_tokens(F.col("review"))).alias("tokens")), "review_tokens")
     totals = reviews.agg(F.count_if("recommend").alias("yes"), F.count_if(~F.col("recommend")).alias("no"))
-    words = reviews.select("recommend", F.explode(F.array_distinct(lexicon_tokens(F.col("review")))).alias("token"))
+    words = reviews.select("recommend", F.explode("tokens").alias("token"))
     counts = words.groupBy("token").agg(F.count_if("recommend").alias("n_recommended"), F.count_if(~F.col("recommend")).alias("n_other"))
     missing = counts.join(lexicon.select("token"), "token", "left_anti")
     yes = (F.col("n_recommended") + 1) / (totals.select("yes").scalar() + 2)

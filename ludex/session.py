@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -70,6 +70,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "ludex", name, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the shared folder and read back.
+
+    For steps that are read several times: each use scans the written Parquet, and after a
+    lost executor nothing before this step is computed again.
+    """
+    folder = new_output_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
