@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.plans import activity, api, exploration, recommender, reports
+from ludex.plans import activity, api, exploration, playtime_taste, recommender, reports, text_model
 from ludex.plans.batch import (
     export_served_csv as _export_served_csv,
     write_clean_reviews as _write_clean_reviews,
@@ -563,6 +563,17 @@ def similar_items(spark: SparkSession, root: str) -> DataFrame:
     return recommender.similar_items(_scores_table(spark, root))
 
 
+def recommend_from_playtime(spark: SparkSession, root: str) -> DataFrame:
+    """Five items for every library user from a factor model of playtimes, which is saved."""
+    return playtime_taste.recommend_from_playtime(library(spark, root), new_output_dir(spark, "playtime_taste"))
+
+
+def predict_recommendation_from_text(spark: SparkSession, root: str) -> DataFrame:
+    """The newest year's reviews with the chance that they recommend, learnt from earlier texts."""
+    clean = materialise(spark, reviews(spark, root), "reviews")
+    return text_model.predict_newest_year(clean, os.path.join(new_output_dir(spark, "recommendation_model"), "model"))
+
+
 # ---------------------------------------------------------------- dump files
 
 def ingest_library_dump_files(spark: SparkSession, path: str) -> DataFrame:
