@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Patterns end with \z: unlike $, it does not pass over a final line break.
+DIGITS = r"^[0-9]+\z"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Review dates read "Posted <Month> <day>, <year>." with any number of final dots.
 POSTED_PREFIX = "Posted "
-POSTED_BODY = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
+POSTED_BODY = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z"
 POSTED_FORMAT = "MMMM d, yyyy"
 
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.plans import activity, api, exploration, playtime_taste, recommender, reports, text_model
+from ludex.plans import activity, answers, api, evaluation, exploration, playtime_taste, recommender, reports, text_model
 from ludex.plans.batch import (
     export_served_csv as _export_served_csv,
     write_clean_reviews as _write_clean_reviews,
@@ -33,6 +33,7 @@ from ludex.plans.cleaning import (
 )
 from ludex.plans.sentiment import score_reviews
 from ludex.session import new_output_dir, path_exists
+from ludex.sources.dump_files import read_dump_lines
 from ludex.sources.literal_lines import parse_review_lines
 from ludex.tables import (
     CATALOG_GENRE_COLUMNS,
@@ -245,6 +246,33 @@ def upsert_reviews(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, merged, CLEAN_REVIEWS_COLUMNS)
 
 
+def refresh_api_answers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the later review crawl, score it and write every answer the API gives under ``out``.
+
+    Returns keys and rows of each answer table; ``plans.answers.look_up`` reads them.
+    """
+    folder = new_output_dir(spark, "api_answers")
+    nested = read_review_dump(spark, write_review_dump(spark, read_raw(spark, root, "review_lines"), folder))
+    merged, sentiment, items = (os.path.join(folder, name) for name in ("reviews", "reviews_sa", "items"))
+    write_counted(merge_reviews(reviews(spark, root), nested), merged, "year_posted")
+    write_counted(score_reviews(read_table(spark, merged, CLEAN_REVIEWS_COLUMNS), read_raw(spark, root, "sentiment_lexicon")), sentiment)
+    write_counted(library(spark, root), items)
+    catalogue = materialise(spark, catalog(spark, root), "catalog")
+    scored_reviews, owned = read_table(spark, sentiment, SCORED_REVIEWS_COLUMNS), read_table(spark, items, CLEAN_LIBRARY_COLUMNS)
+    tables = answers.answers(scored_reviews, owned, catalogue, _catalog_genre(catalogue))
+    return answers.write_answers(tables, out or os.path.join(folder, "answers"))
+
+
+def ingest_review_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parse a folder of MacRoman review dump files into the nested review table.
+
+    Rejected lines go to the quarantine with file, line number, raw bytes and reason.
+    """
+    lines = read_dump_lines(spark, path).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+    out = new_output_dir(spark, "ingest_review_files")
+    return read_review_dump(spark, write_review_dump(spark, lines, out)).drop("landed_at")
+
+
 # ---------------------------------------------------------------- served questions
 
 def developer_year_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -553,6 +581,11 @@ def recommend_lookup(spark: SparkSession, root: str, user_id: str = EXAMPLE_REVI
     return recommender.recommend_lookup(s, near, user_id)
 
 
+def evaluate_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """How often a hidden liked item is recommended again, beside the most liked items."""
+    return evaluation.evaluate_recommendations(scored(spark, root))
+
+
 def approx_user_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Approximate nearest users from MinHash bands over liked items."""
     return recommender.approx_user_similarity(_scores_table(spark, root))
