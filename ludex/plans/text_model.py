@@ -41,6 +41,5 @@ def predict_newest_year(reviews: DataFrame, out: str) -> DataFrame:
     yes, n = earlier.agg(F.count_if("recommend"), F.count(F.lit(1))).first()
     if yes in (0, n):
         return asked.withColumn("probability", F.lit((yes + 1) / (n + 2) if n else None).cast("double"))
-    model = train_recommendation(earlier)
-    model.write().overwrite().save(out)
-    return with_probability(asked, model)
+    train_recommendation(earlier).write().overwrite().save(out)
+    return with_probability(asked, LogisticRegressionModel.load(out))
