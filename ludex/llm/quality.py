@@ -3,7 +3,8 @@
 A logistic regression on simple measures of the text gives each document's own evidence.
 Hosts, and paths within hosts, get posteriors by grouped aggregation: a site with many
 documents speaks for itself, one with few is drawn towards its host, and a host towards
-the whole corpus.  How strongly follows from how much sites really differ.
+the whole corpus.  How strongly follows from how much sites really differ.  What a site is
+known for comes from its other documents: a document's own evidence counts once.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def measured(text: Column) -> Column:
 
 @dataclass
 class QualityModel:
-    """The classifier's weights, and a small table of site posteriors."""
+    """The classifier's weights, and a small table of what sites are known for."""
 
     weights: list[float]
     intercept: float
@@ -56,6 +57,10 @@ class QualityModel:
     sites: DataFrame
 
 
+def chance_of(odds: Column) -> Column:
+    return 1 / (1 + F.exp(-odds))
+
+
 def log_odds(chance: Column) -> Column:
     bounded = F.least(F.greatest(chance, F.lit(1e-6)), F.lit(1 - 1e-6))
     return F.log(bounded / (1 - bounded))
@@ -64,7 +69,7 @@ def log_odds(chance: Column) -> Column:
 def shrunk(sites: DataFrame, parent) -> DataFrame:
     """``sites`` (with ``good`` of ``n`` documents) and their posterior given the parent's mean.
 
-    The parent counts as that many documents as the spread between sites suggests: a
+    The parent counts as ``strength`` documents, as the spread between sites suggests: a
     method-of-moments fit of a beta prior.
     """
     parent = F.lit(parent) if isinstance(parent, float) else F.col(parent)
@@ -76,15 +81,15 @@ def shrunk(sites: DataFrame, parent) -> DataFrame:
     ).first()
     between = max(1e-6, (spread[0] or 0) / max(1, spread[1] or 0))
     strength = min(1e6, max(1.0, (spread[2] or 0) / between - 1))
-    return sites.withColumn("posterior", (F.col("good") + strength * parent) / (F.col("n") + strength))
+    posterior = (F.col("good") + strength * parent) / (F.col("n") + strength)
+    return sites.withColumns({"posterior": posterior, "strength": F.lit(strength)})
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Fits classifier and site posteriors; docs need doc_id, host, path and measures.
+    """Fits classifier and site counts; docs need doc_id, host, path and measures.
 
-    All labelled documents train the classifier and all documents count for their sites:
-    by their label, or else by the classifier's estimate.  None if the labels don't hold
-    both kinds.
+    All labelled documents train the classifier, and all documents count for their sites by
+    its estimate.  None if the labels don't hold both kinds.
     """
     labels = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     docs = stored(docs.select("doc_id", "host", "path", "measures").join(labels, "doc_id", "left"), "quality_measures")
@@ -96,15 +101,33 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
         known.select("label", array_to_vector("measures").alias("vector"))
     )
     model = QualityModel(fitted.coefficients.tolist(), fitted.intercept, prior, docs.limit(0))
-    chance = 1 / (1 + F.exp(-evidence(model)))
-    paths = docs.groupBy("host", "path").agg(F.sum(F.coalesce("label", chance)).alias("good"), F.count("*").alias("n"))
+    model.sites = site_counts(docs.select("host", "path", evidence(model).alias("evidence")))
+    return model
+
+
+def site_counts(judged: DataFrame) -> DataFrame:
+    """Expected good documents of each host and path, of its host, and the parents' strengths.
+
+    ``judged`` has host, path and evidence for every document.
+    """
+    paths = judged.groupBy("host", "path").agg(F.sum(chance_of(F.col("evidence"))).alias("good"), F.count("*").alias("n"))
     paths = stored(paths, "quality_paths")
     hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    total = hosts.agg(F.sum("good") / F.sum("n")).first()[0]
-    hosts = shrunk(hosts, total).select(F.col("host").alias("of_host"), F.col("posterior").alias("host_posterior"))
-    paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).drop("of_host")
-    model.sites = stored(shrunk(paths, "host_posterior").select("host", "path", "host_posterior", F.col("posterior").alias("site_posterior")), "quality_sites")
-    return model
+    overall = hosts.agg(F.sum("good") / F.sum("n")).first()[0]
+    overall = 0.5 if overall is None else overall
+    hosts = shrunk(hosts, overall).select(
+        F.col("host").alias("of_host"), F.col("good").alias("host_good"), F.col("n").alias("host_n"),
+        F.col("strength").alias("host_strength"), F.col("posterior").alias("host_posterior"),
+    )
+    paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
+    paths = shrunk(paths, "host_posterior").withColumns({"of_path": F.col("path"), "overall": F.lit(overall)})
+    return stored(paths.drop("host", "path", "posterior", "host_posterior"), "quality_sites")
+
+
+def known_without(own: Column) -> Column:
+    """A site's posterior from its other documents, ``own`` being this one's share."""
+    host = (F.col("host_good") - own + F.col("host_strength") * F.col("overall")) / (F.col("host_n") - 1 + F.col("host_strength"))
+    return (F.col("good") - own + F.col("strength") * host) / (F.col("n") - 1 + F.col("strength"))
 
 
 def evidence(model: QualityModel) -> Column:
@@ -125,8 +148,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column
     model = fit_quality(sited, labels)
     if model is None:
         return docs.withColumns({"quality_score": F.lit(None).cast("double"), "keep": F.lit(True)})
-    sites = model.sites.select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), "site_posterior")
     same = F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path"))
-    odds = log_odds(F.col("site_posterior")) + evidence(model) - log_odds(F.lit(model.prior))
-    judged = sited.join(sites, same, "left").select("doc.*", (1 / (1 + F.exp(-odds))).alias("quality_score"))
+    sited = sited.select("doc", "host", "path", evidence(model).alias("evidence"))
+    odds = log_odds(known_without(chance_of(F.col("evidence")))) + F.col("evidence") - log_odds(F.lit(model.prior))
+    judged = sited.join(model.sites, same, "left").select("doc.*", chance_of(odds).alias("quality_score"))
     return judged.withColumn("keep", F.col("quality_score") >= least)

@@ -1,5 +1,6 @@
 """Similar texts, test items and quality, against brute force and held-out labels."""
 
+import math
 import os
 import random
 
@@ -126,3 +127,26 @@ def test_small_sites_are_drawn_to_their_parent(spark):
     sites = spark.createDataFrame([("big", 900.0, 1000), ("bad", 100.0, 1000), ("new", 0.0, 1)], "host string, good double, n long")
     got = {r["host"]: r.posterior for r in quality.shrunk(sites, 0.5).collect()}
     assert abs(got["big"] - 0.9) < 0.01 and abs(got["bad"] - 0.1) < 0.01 and 0.2 < got["new"] < 0.5
+
+
+def test_score_equals_plain_python(spark):
+    # Made-up sites: one good, one mixed with a bad path, one with a single document.
+    sites = [("good", "a", 6, 0), ("mixed", "a", 3, 1), ("mixed", "b", 1, 4), ("new", "a", 1, 0)]
+    odds = [(host, path, o) for host, path, good, bad in sites for o in [2.0 - i / 9 for i in range(good)] + [-1.5 - i / 7 for i in range(bad)]]
+    judged = spark.createDataFrame(odds, "host string, path string, evidence double")
+    counts = quality.site_counts(judged)
+    row = counts.first()
+    weight = {r.of_host + r.of_path: (r.strength, r.host_strength) for r in counts.collect()}
+    same = (F.col("host") == F.col("of_host")) & (F.col("path") == F.col("of_path"))
+    got = judged.join(counts, same).select("host", "path", "evidence", quality.known_without(quality.chance_of(F.col("evidence"))).alias("known")).collect()
+    chance = lambda o: 1 / (1 + math.exp(-o))
+    overall = sum(chance(o) for *_, o in odds) / len(odds)
+    assert row.overall == pytest.approx(overall) and len(got) == len(odds)
+    for r in got:
+        rest = [*odds]
+        rest.remove((r.host, r.path, r.evidence))  # the document itself does not count
+        on_host = [chance(o) for h, _, o in rest if h == r.host]
+        on_path = [chance(o) for h, p, o in rest if (h, p) == (r.host, r.path)]
+        by_path, by_host = weight[r.host + r.path]
+        host = (sum(on_host) + by_host * overall) / (len(on_host) + by_host)
+        assert r.known == pytest.approx((sum(on_path) + by_path * host) / (len(on_path) + by_path))
