@@ -39,7 +39,60 @@ def most_tokens(text: Column) -> Column:
     return F.octet_length(text)
 
 
-def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens: Column | None = None) -> DataFrame:
+def packed(spans: Column, room: Column, history: int) -> Column:
+    """The places of the turns that open a window, given each turn's place, start and end.
+
+    A window takes turns for as long as they fit beside the history that it repeats: the
+    last turns of the window before it, of at most ``history`` tokens.
+    """
+    none = F.struct(
+        F.array().cast("array<int>").alias("places"),
+        F.lit(None).cast("long").alias("since"),  # where the window starts, its history included
+        F.array().cast("array<bigint>").alias("recent"),  # starts of its last turns that the next one would repeat
+    )
+
+    def take(held: Column, turn: Column) -> Column:
+        opens = held.since.isNull() | (turn.end - held.since > room)
+        recent = F.concat(F.when(opens, F.array().cast("array<bigint>")).otherwise(held.recent), F.array(turn.start))
+        return F.struct(
+            F.when(opens, F.concat(held.places, F.array(turn.place))).otherwise(held.places).alias("places"),
+            F.when(opens, F.coalesce(F.get(held.recent, F.lit(0)), turn.start)).otherwise(held.since).alias("since"),
+            F.filter(recent, lambda start: turn.end - start <= history).alias("recent"),
+        )
+
+    return F.aggregate(spans, none, take, lambda held: held.places)
+
+
+def halved(turns: DataFrame, history: int) -> DataFrame:
+    """``turns`` with their window, cut at halves of the room; a conversation streams through."""
+    by_turn = Window.partitionBy("conv_id").orderBy("place")
+    # Turns that begin in the same half of the room and are no longer than that fit it together.
+    half = F.greatest(F.lit(1), F.floor((F.col("room") - history) / 2))
+    turns = turns.withColumn("long", ~F.col("system") & (F.col("tokens") > half))
+    turns = turns.withColumn("cell", F.floor(F.col("start") / half))
+    apart = (F.col("cell") != F.lag("cell").over(by_turn)) | F.col("long") | F.lag("long").over(by_turn)
+    opens = (F.col("place") > 1) & apart & ~F.coalesce(F.lag("system").over(by_turn), F.lit(False))
+    turns = turns.withColumn("opens", opens.cast("int"))
+    return turns.withColumn("window", F.sum("opens").over(by_turn.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def filled(turns: DataFrame, history: int) -> DataFrame:
+    """``turns`` with their window, each taking turns until the next one doesn't fit.
+
+    The prefix sums of one conversation are held in one row: some 20 bytes for each turn.
+    """
+    starts = turns.where(~F.col("system")).groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", "start", "end"))).alias("spans"), F.first("room").alias("room")
+    )
+    starts = starts.select(F.col("conv_id").alias("of_conv"), packed(F.col("spans"), F.col("room"), history).alias("opened"))
+    opened = starts.select("of_conv", F.posexplode("opened").alias("nth", "first_place"))
+    same = F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("place") == F.col("first_place"))
+    turns = turns.join(opened, same, "left").drop("of_conv", "first_place")
+    by_place = Window.partitionBy("conv_id").orderBy("place")
+    return turns.withColumn("window", F.coalesce(F.max("nth").over(by_place.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).cast("long"))
+
+
+def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens: Column | None = None, full: bool = False) -> DataFrame:
     """Windows of each conversation: conv_id, window (from 0), repeated, segments.
 
     ``repeated`` is the number of turns at the window's start that other windows hold as
@@ -52,6 +105,9 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, token
     budget.  Without it, or where it is null, each byte counts as a token, so that no
     tokenizer exceeds the budget.  The template's marks are one token each.
 
+    With ``full``, windows take turns for as long as they fit; else they are cut at halves of
+    the room, which leaves more of it empty.
+
     Turns go by turn number, role and text; null texts and roles
     are empty, null conversation ids form one conversation.  Repeated rows are turns of
     their own; other columns are left out.
@@ -65,16 +121,10 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, token
     turns = turns.withColumn("place", F.row_number().over(by_turn)).withColumn("system", (F.col("place") == 1) & (F.col("role") == "system"))
     turns = turns.withColumns({
         "end": F.sum(F.when(F.col("system"), 0).otherwise(F.col("tokens"))).over(by_turn.rowsBetween(Window.unboundedPreceding, 0)),
-        "room": budget - history - F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(whole),
+        "room": budget - F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(whole),
     })
-    # Turns that begin in the same half of the room and are no longer than that fit it together.
-    half = F.greatest(F.lit(1), F.floor(F.col("room") / 2))
-    turns = turns.withColumns({"start": F.when(F.col("system"), 0).otherwise(F.col("end") - F.col("tokens")), "long": ~F.col("system") & (F.col("tokens") > half)})
-    turns = turns.withColumn("cell", F.floor(F.col("start") / half))
-    apart = (F.col("cell") != F.lag("cell").over(by_turn)) | F.col("long") | F.lag("long").over(by_turn)
-    opens = (F.col("place") > 1) & apart & ~F.coalesce(F.lag("system").over(by_turn), F.lit(False))
-    turns = turns.withColumn("opens", opens.cast("int"))
-    turns = turns.withColumn("window", F.sum("opens").over(by_turn.rowsBetween(Window.unboundedPreceding, 0)))
+    turns = turns.withColumn("start", F.when(F.col("system"), 0).otherwise(F.col("end") - F.col("tokens")))
+    turns = filled(turns, history) if full else halved(turns, history)
     turns = turns.withColumns({"last": F.max("window").over(whole), "window_end": F.max("end").over(Window.partitionBy("conv_id", "window"))})
 
     again = (F.col("window") < F.col("last")) & (F.col("window_end") - F.col("start") <= history)
@@ -117,7 +167,7 @@ def format_round_trip(turns: DataFrame, budget: int = 2048, history: int = 256)
 
     Equal digests of the given and the restored turns prove that formatting lost nothing.
     """
-    windows = chat_windows(turns, budget, history).withColumn("formatted", formatted(F.col("segments")))
+    windows = chat_windows(turns, budget, history, full=True).withColumn("formatted", formatted(F.col("segments")))
     new = read_turns(F.col("formatted"), F.col("repeated"))
     target = F.array_join(F.transform(F.filter("segments", lambda s: s.loss), lambda s: unescape(s.text)), "")
     windows = windows.select("conv_id", F.struct("window", new.alias("turns"), target.alias("target")).alias("part"), F.char_length("formatted").alias("chars"))

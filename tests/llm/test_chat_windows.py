@@ -63,6 +63,16 @@ def test_budget_holds_for_any_tokenizer_and_exact_counts_fill_it(spark):
     assert len(exact) < len(safe)
 
 
+def test_long_conversations_fill_their_windows(spark):
+    # Made-up turns of 20 to 220 bytes.
+    turns = [(1, i, "assistant" if i % 2 else "user", "x" * (20 + 37 * i % 200)) for i in range(400)]
+    turns = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.chat_windows(turns, full=True).select("window", "repeated", chat.formatted(F.col("segments")).alias("text")).orderBy("window").collect()
+    sizes = [len(w.text) - w.text.count(chat.END) * (len(chat.TURN + chat.TEXT + chat.END) - chat.MARKS) for w in windows]
+    assert max(sizes) <= 2048 and min(sizes[:-1]) >= 0.7 * 2048
+    assert windows[0].repeated == 0 and all(w.repeated for w in windows[1:])
+
+
 def test_no_turns_and_no_python(spark, capsys):
     assert chat.format_round_trip(frame(spark).limit(0)).collect() == []
     chat.format_round_trip(frame(spark)).explain()
