@@ -25,6 +25,7 @@ from ludex.session import new_output_dir
 
 FILE_BYTES = 64 << 20  # an archive is closed beyond this size
 CHUNK = 1 << 20
+PART, FINE = 1 << 16, 1 << 8  # packed bytes that are unpacked at once, and near damage
 VERSION = b"WARC/1."
 MEMBER = b"\x1f\x8b\x08"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -95,22 +96,63 @@ class Archive:
         self.file.seek(start)
         return self.file.read(min(count, self.size - start))
 
-    def member(self, start: int) -> tuple[bytes, int]:
-        """The unpacked gzip member at an offset, and where it ends."""
-        unpack, parts, at = zlib.decompressobj(31), [], start
+    def unpacked(self, start: int) -> Iterator[bytes]:
+        """Parts of the gzip member at an offset; ``read_to`` follows in the file."""
+        unpack, self.read_to, step = zlib.decompressobj(31), start, PART
         while not unpack.eof:
-            packed = self.read(at, CHUNK)
+            packed, before = self.read(self.read_to, step), unpack.copy()
             if not packed:
                 raise Damaged("the file ends inside a gzip member")
             try:
-                parts.append(unpack.decompress(packed))
+                data = unpack.decompress(packed)
             except zlib.error as error:
-                raise Damaged(f"gzip: {error}") from None
-            at += len(packed)
-        return b"".join(parts), at - len(unpack.unused_data)
-
-    def plain(self, start: int) -> tuple[bytes, int]:
-        """The bytes of the uncompressed record at an offset, and where it ends."""
+                if step == FINE:
+                    raise Damaged(f"gzip: {error}") from None
+                unpack, step = before, FINE  # what comes before the damage can still be read
+                continue
+            self.read_to += len(packed) - len(unpack.unused_data)
+            yield data
+
+    def packed(self, start: int) -> Iterator[Entry]:
+        """The valid records in the gzip member at an offset, and a gap for what lies between.
+
+        Holds one record at a time.  Raises ``Damaged`` where the member itself breaks off,
+        or if it holds no valid record.
+        """
+        parts, held, broken, problem, good = self.unpacked(start), bytearray(), None, None, False
+        more = True
+        while more or held:
+            try:
+                size = record_size(held)
+                if more and (size is None or size > len(held)):
+                    try:
+                        part = next(parts, None)
+                    except Damaged as error:
+                        part, broken = None, error
+                    more = part is not None
+                    held += part or b""
+                    continue
+                if size is None or size > len(held):
+                    raise Damaged("not a whole record")
+                fields = parse(bytes(held[:size]))
+            except Damaged as error:
+                problem = problem or str(error)
+                following = held.find(VERSION, 1)
+                del held[: following if following > 0 else max(1, len(held) - len(VERSION) + 1) if more else len(held)]
+                continue
+            if problem:
+                yield Entry(self.path, start, self.read_to, problem)
+                problem = None
+            del held[:size]
+            good = True
+            yield Entry(self.path, start, self.read_to, None, **fields)
+        if broken or problem and not good:
+            raise broken or Damaged(problem)
+        if problem:
+            yield Entry(self.path, start, self.read_to, problem)
+
+    def plain(self, start: int) -> Iterator[Entry]:
+        """The uncompressed record at an offset."""
         head = b""
         while b"\r\n\r\n" not in head:
             more = self.read(start + len(head), 1 << 14)
@@ -121,7 +163,8 @@ class Archive:
         end = start + size + content_length(head[:size]) + 4
         if end > self.size:
             raise Damaged("the file ends inside a record")
-        return self.read(start, end - start), end
+        fields, self.read_to = parse(self.read(start, end - start)), end
+        yield Entry(self.path, start, end, None, **fields)
 
     def next_start(self, start: int) -> int:
         """The next offset from ``start`` on where a gzip member or a version line may begin."""
@@ -137,26 +180,22 @@ class Archive:
         """All valid records, and a gap for each stretch of bytes that belongs to none."""
         at, lost, problem = 0, None, None
         while at < self.size:
+            end, mark = at, self.read(at, len(VERSION))
             try:
-                mark = self.read(at, len(VERSION))
-                if mark.startswith(MEMBER):
-                    data, end = self.member(at)
-                elif mark == VERSION:
-                    data, end = self.plain(at)
-                else:
+                if not mark.startswith(MEMBER) and mark != VERSION:
                     raise Damaged("neither a gzip member nor a version line")
-                found = [parse(one) for one in records(data)]
+                for entry in self.plain(at) if mark == VERSION else self.packed(at):
+                    if lost is not None:
+                        yield Entry(self.path, lost, at, problem)
+                        lost = None
+                    yield entry
+                    end = entry.end
             except Damaged as error:
                 if lost is None:
-                    lost, problem = at, str(error)
-                at = self.next_start(at + 1)
+                    lost, problem = end, str(error)
+                at = self.next_start(max(end, at + 1))
                 continue
-            if lost is not None:
-                yield Entry(self.path, lost, at, problem)
-                lost = None
-            for fields in found:
-                yield Entry(self.path, at, end, None, **fields)
-            at = end
+            at = self.read_to
         if lost is not None:
             yield Entry(self.path, lost, self.size, problem)
 
@@ -169,16 +208,16 @@ def content_length(head: bytes) -> int:
     raise Damaged("no content length")
 
 
-def records(data: bytes) -> Iterator[bytes]:
-    """The records in unpacked data; a member may hold several."""
-    at = 0
-    while at < len(data):
-        body = data.find(b"\r\n\r\n", at) + 4
-        if body < 4:
-            raise Damaged("a header without an end")
-        end = body + content_length(data[at:body]) + 4
-        yield data[at:end]
-        at = end
+def record_size(data: bytearray) -> int | None:
+    """Length of the record that the data begins with; None if its header isn't whole yet."""
+    if len(data) >= len(VERSION) and not data.startswith(VERSION):
+        raise Damaged("no version line")
+    body = data.find(b"\r\n\r\n", 0, CHUNK) + 4
+    if body >= 4:
+        return body + content_length(bytes(data[:body])) + 4
+    if len(data) > CHUNK:
+        raise Damaged("a header without an end")
+    return None
 
 
 def parse(data: bytes) -> dict:
@@ -271,7 +310,13 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
-    """Per page, what its archive record says once written and read back."""
+    """Per page, what its archive record says once written and read back.
+
+    Gaps, of which freshly written archives have none, go to a quarantine table in the
+    shared folder.
+    """
     page = lambda name: F.expr(f"try_cast(substring({name}, 10) as bigint)")
-    found = read_archives(write_archives(pages), payloads=False).where("problem is null")
+    read = stored(read_archives(write_archives(pages), payloads=False).drop("payload"), "archive_entries")
+    stored(read.where("problem is not null").select("path", "start", "end", "problem"), "archive_gaps")
+    found = read.where("problem is null")
     return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

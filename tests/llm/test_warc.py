@@ -59,6 +59,24 @@ def test_later_records_survive_damage(tmp_path, packed):
     assert [(e.start, e.end) for e in got if e.problem] == [(starts[1], starts[2]), (starts[4], starts[5] - 20)]
 
 
+@pytest.mark.parametrize("size", [20, 300_000])
+def test_one_member_with_a_damaged_record_keeps_the_others(tmp_path, size):
+    plain = [bytearray(warc.record(f"urn:page:{i}", "u", f"page {i} ".encode() * size, None, "2020-01-01T00:00:00Z")) for i in range(5)]
+    plain[2][-30:-26] = b"\0\1\2\3"  # deliberately damaged for the test
+    got = entries(tmp_path, warc.gzip.compress(b"".join(plain), mtime=0))
+    assert [e.record_id for e in got if not e.problem] == [f"urn:page:{i}" for i in (0, 1, 3, 4)]
+    assert [e.problem for e in got if e.problem] == ["block digest differs"]
+
+
+def test_records_before_a_break_in_a_member_are_kept(tmp_path):
+    plain = [warc.record(f"urn:page:{i}", "u", hashlib.sha512(bytes([i])).hexdigest().encode() * 9, None, "2020-01-01T00:00:00Z") for i in range(40)]
+    data = warc.gzip.compress(b"".join(plain), mtime=0)
+    got = entries(tmp_path, data[: len(data) // 2] + warc.gzip.compress(plain[0], mtime=0))
+    kept = [e.record_id for e in got if not e.problem]
+    assert len(kept) > 10 and kept[:-1] == [f"urn:page:{i}" for i in range(len(kept) - 1)] and kept[-1] == "urn:page:0"
+    assert sum(e.problem is not None for e in got) == 1
+
+
 def test_junk_and_empty_files(tmp_path):
     assert entries(tmp_path, b"") == []
     assert [(e.start, e.end) for e in entries(tmp_path, b"junk" * 10)] == [(0, 40)]
