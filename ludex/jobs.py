@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.plans import activity, answers, api, evaluation, exploration, playtime_taste, recommender, reports, text_model
+from ludex.plans import activity, answers, api, erasure, evaluation, exploration, playtime_taste, recommender, reports, segments, text_model
 from ludex.plans.batch import (
     export_served_csv as _export_served_csv,
     write_clean_reviews as _write_clean_reviews,
@@ -52,6 +52,7 @@ EXAMPLE_USER = "70000000000000042"
 EXAMPLE_GENRE = "Action"
 EXAMPLE_YEAR = 2015
 EXAMPLE_REVIEWER = "70000000000000042"
+EXAMPLE_ERASED = 10  # users with the most rows
 
 
 REVIEW_NESTED_SCHEMA = (
@@ -252,15 +253,47 @@ def refresh_api_answers(spark: SparkSession, root: str, out: str | None = None)
     Returns keys and rows of each answer table; ``plans.answers.look_up`` reads them.
     """
     folder = new_output_dir(spark, "api_answers")
-    nested = read_review_dump(spark, write_review_dump(spark, read_raw(spark, root, "review_lines"), folder))
-    merged, sentiment, items = (os.path.join(folder, name) for name in ("reviews", "reviews_sa", "items"))
-    write_counted(merge_reviews(reviews(spark, root), nested), merged, "year_posted")
-    write_counted(score_reviews(read_table(spark, merged, CLEAN_REVIEWS_COLUMNS), read_raw(spark, root, "sentiment_lexicon")), sentiment)
-    write_counted(library(spark, root), items)
-    catalogue = materialise(spark, catalog(spark, root), "catalog")
-    scored_reviews, owned = read_table(spark, sentiment, SCORED_REVIEWS_COLUMNS), read_table(spark, items, CLEAN_LIBRARY_COLUMNS)
-    tables = answers.answers(scored_reviews, owned, catalogue, _catalog_genre(catalogue))
-    return answers.write_answers(tables, out or os.path.join(folder, "answers"))
+    owned, catalogue = materialise(spark, library(spark, root), "items"), materialise(spark, catalog(spark, root), "catalog")
+    lines, lexicon = read_raw(spark, root, "review_lines"), read_raw(spark, root, "sentiment_lexicon")
+    return _write_answers(spark, reviews(spark, root), lines, lexicon, owned, catalogue, folder, out or os.path.join(folder, "answers"))
+
+
+def _write_answers(
+    spark: SparkSession, clean: DataFrame, lines: DataFrame, lexicon: DataFrame, owned: DataFrame, catalogue: DataFrame, folder: str, out: str
+) -> DataFrame:
+    """Merge dump ``lines`` into clean reviews and write the answers; steps on the way go under ``folder``."""
+    nested = read_review_dump(spark, write_review_dump(spark, lines, folder))
+    merged, sentiment = os.path.join(folder, "reviews"), os.path.join(folder, "reviews_sa")
+    write_counted(merge_reviews(clean, nested), merged, "year_posted")
+    write_counted(score_reviews(read_table(spark, merged, CLEAN_REVIEWS_COLUMNS), lexicon), sentiment)
+    tables = answers.answers(read_table(spark, sentiment, SCORED_REVIEWS_COLUMNS), owned, catalogue, _catalog_genre(catalogue))
+    return answers.write_answers(tables, out)
+
+
+def erase_users(spark: SparkSession, root: str, user_ids: list[str] | None = None, out: str | None = None) -> DataFrame:
+    """Write all tables under ``out`` without the given users; rows removed and kept in each.
+
+    ``raw`` holds the dumps, ``served`` the served tables with their CSV copies, and
+    ``answers`` the API's answers.  Fails if any of them still names one of the users.
+    The default is an example: the ten users with the most raw rows.
+    """
+    before = {name: read_raw(spark, root, name) for name in ("user_library", "user_reviews", "review_lines")}
+    if user_ids is None:
+        user_ids = erasure.busiest_users(*before.values(), EXAMPLE_ERASED)
+    catalog_raw, lexicon = read_raw(spark, root, "catalog_raw"), read_raw(spark, root, "sentiment_lexicon")
+    out = out or new_output_dir(spark, "erase_users")
+    served, merged, answered = (os.path.join(out, name) for name in ("served", "merged", "answers"))
+
+    left = erasure.write_raw_without(spark, before, user_ids, os.path.join(out, "raw"))
+    _refresh(spark, left["user_reviews"], left["user_library"], catalog_raw, lexicon, served)
+    clean = read_table(spark, os.path.join(served, "reviews"), CLEAN_REVIEWS_COLUMNS)
+    owned = read_table(spark, os.path.join(served, "items"), CLEAN_LIBRARY_COLUMNS)
+    catalogue = read_table(spark, os.path.join(served, "catalog"), CLEAN_CATALOG_COLUMNS)
+    _write_answers(spark, clean, left["review_lines"], lexicon, owned, catalogue, merged, answered)
+
+    parsed = os.path.join(merged, "review_lines_parsed")
+    erasure.check_erased(erasure.written_tables(spark, left, parsed, served, answers.newest_version(spark, answered)), user_ids)
+    return erasure.erasure_report(spark, before, left, served, user_ids)
 
 
 def ingest_review_files(spark: SparkSession, path: str) -> DataFrame:
@@ -601,6 +634,12 @@ def recommend_from_playtime(spark: SparkSession, root: str) -> DataFrame:
     return playtime_taste.recommend_from_playtime(library(spark, root), new_output_dir(spark, "playtime_taste"))
 
 
+def segment_players(spark: SparkSession, root: str) -> DataFrame:
+    """All players in eight groups of similar taste in genres; the groups' centres are saved."""
+    out = new_output_dir(spark, "player_segments")
+    return segments.segment_players(segments.genre_profiles(library(spark, root), genres(spark, root)), out)
+
+
 def predict_recommendation_from_text(spark: SparkSession, root: str) -> DataFrame:
     """The newest year's reviews with the chance that they recommend, learnt from earlier texts."""
     clean = materialise(spark, reviews(spark, root), "reviews")
