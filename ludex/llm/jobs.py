@@ -28,7 +28,7 @@ INNER_PRODUCT_STEPS = 256  # whole numbers between 0 and 1
 URL_RULES = {
     "org/": "allow",
     "example.org/es/": "block",
-    "example.org/en/1": "allow",
+    "example.org/en/1": "block",
     "com/fr/": "allow",
     "com/de/": "block",
 }
