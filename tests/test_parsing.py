@@ -61,3 +61,24 @@ def test_lexicon_tokens_keep_symbol_pieces(spark):
 def test_sentiment_class(spark, review, compound, expected):
     df = spark.createDataFrame([(review, compound)], "r string, c double")
     assert df.select(sentiment_class(F.col("r"), F.col("c"))).first()[0] == expected
+
+
+def test_plain_lines_are_read_like_python_literals():
+    # Made-up lines; those that are no plain records must be left to the Python parser.
+    import ast
+
+    from ludex.sources import literal_lines
+
+    plain = [
+        """{'a': "it's", 'b': 'say "hi"', 'c': None, 'd': [True, False, -3, 0], 'e': {}, 'None': 'True, [1]', 'é™': ''}""",
+        """[{'a': 1, 'a': 2}, [], 'x']""",
+    ]
+    for line in plain:
+        assert repr(literal_lines._plain_literal(line)) == repr(ast.literal_eval(line))
+    left = ["{'a': null}", "{'a': 1.5}", "{'a': 'b\\n'}", "{'a': u'b'}", "{'a': 'b' 'c'}", "{1: 2}", "(1, 2)", "[1,]", "NaN", "{'a': 'b\x00'}", "[007]", "xNone", "1_000", "'''a'''"]
+    for line in left:
+        try:
+            literal_lines._plain_literal(line)
+        except ValueError:
+            continue
+        raise AssertionError(line)
