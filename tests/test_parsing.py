@@ -82,3 +82,15 @@ def test_plain_lines_are_read_like_python_literals():
         except ValueError:
             continue
         raise AssertionError(line)
+
+
+def test_large_batches_of_lines_are_parsed_in_parts():
+    import pandas as pd
+
+    from ludex.sources import literal_lines
+
+    n = 2 * literal_lines.LINES_AT_ONCE + 1
+    lines = pd.DataFrame({"value": [f"{{'user_id': '{i}'}}" for i in range(n)]})
+    parts = list(literal_lines._library_batches(iter([lines])))
+    assert [len(part) for part in parts] == [literal_lines.LINES_AT_ONCE] * 2 + [1]
+    assert [user for part in parts for user in part["user_id"]] == [str(i) for i in range(n)]
