@@ -82,12 +82,12 @@ def review_drop_counts(elements: DataFrame, kept: int) -> list[tuple[str, int]]:
     return [*((r, found[r]) for r in DROP_REASONS[:3]), ("repeat", found["valid"] - kept), ("kept", kept)]
 
 
-def latest_library_elements(user_library: DataFrame, keep_recent: bool = False) -> DataFrame:
+def latest_library_elements(user_library: DataFrame, keep_recent: bool = False, keep_fetch: bool = False) -> DataFrame:
     """Owned items of each user's latest snapshot with playtime > 0, typed, not yet de-duplicated."""
     latest = latest_rows(
         user_library.select("user_id", "items_count", "items", "crawled_at"), "user_id", "crawled_at"
     )
-    items = latest.select("user_id", "items_count", F.explode("items").alias("i"))
+    items = latest.select("user_id", "items_count", "crawled_at", F.explode("items").alias("i"))
     cols = [
         "user_id",
         "items_count",
@@ -95,14 +95,20 @@ def latest_library_elements(user_library: DataFrame, keep_recent: bool = False)
         F.col("i.item_name").alias("item_name"),
         F.col("i.playtime_forever").alias("playtime_forever"),
     ]
+    if keep_fetch:
+        cols.append("crawled_at")
     if keep_recent:
         cols.append(F.col("i.playtime_2weeks").alias("playtime_2weeks"))
     return items.where(F.col("i.playtime_forever") > 0).select(*cols)
 
 
 def clean_library(user_library: DataFrame) -> DataFrame:
-    """One row per owned item (playtime > 0) of each user's latest snapshot, repeats once."""
-    return latest_library_elements(user_library).distinct()
+    """One row per owned item (playtime > 0) of each user's latest snapshot, repeats once.
+
+    A user's latest fetches share one time.  With it, repeats are found where the fetches
+    already are, so the items are not shuffled again.
+    """
+    return latest_library_elements(user_library, keep_fetch=True).distinct().drop("crawled_at")
 
 
 def library_latest_snapshot(user_library: DataFrame) -> DataFrame:

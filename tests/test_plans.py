@@ -64,3 +64,14 @@ def test_scoring_adds_no_explode_or_shuffle(spark):
 
     assert len(review_exchanges(scored)) == len(review_exchanges(clean))
     assert scored.count("Generate") == clean.count("Generate")
+
+
+def test_library_items_are_not_shuffled_again(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(jobs.library(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" in plan
+    assert "Exchange" not in plan.split("Generate explode")[0]
