@@ -28,6 +28,7 @@ SEED = 11
 RECOMMENDATIONS = 5
 ITEMS_AT_ONCE = 65_536  # whose factors a task holds; more items take another pass over the users
 USERS_AT_ONCE = 128
+LONGEST_FIRST = 1_024  # items that are scored together, those with the longest factors first
 
 SCORED = "user int, item int, score double"
 
@@ -53,10 +54,41 @@ def train_taste(pairs: DataFrame, users: DataFrame, items: DataFrame) -> ALSMode
     return als.fit(known)
 
 
+def best_items(users: np.ndarray, own: list[np.ndarray], ids: np.ndarray, factors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each user's ``n`` best items that are not its ``own``, with their scores (-inf: no item).
+
+    ``ids`` is sorted.  No score exceeds the product of both factors' lengths, so a user is done
+    once its ``n``-th best score is beyond what the items still to come can reach.
+    """
+    lengths = np.linalg.norm(factors, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    ids, factors, reach, place = ids[order], factors[order], lengths[order], np.argsort(order)
+    at = [np.searchsorted(ids, o, sorter=place) for o in own]
+    at = [place[np.minimum(a, len(ids) - 1)] for a in at]
+    at = [a[ids[a] == o] for a, o in zip(at, own)]
+    row, at = np.repeat(np.arange(len(own)), [len(a) for a in at]), np.concatenate(at)
+    best, scores = np.zeros((len(users), n), np.int64), np.full((len(users), n), -np.inf, np.float32)
+    most, left = np.linalg.norm(users, axis=1) * (1 + 1e-5), np.arange(len(users))
+    for start in range(0, len(ids), LONGEST_FIRST):
+        left = left[most[left] * reach[start] >= scores[left].min(1)]
+        if not len(left):
+            break
+        end = min(start + LONGEST_FIRST, len(ids))
+        found = np.full((len(users), end - start), -np.inf, np.float32)
+        found[left] = users[left] @ factors[start:end].T
+        played = (at >= start) & (at < end)
+        found[row[played], at[played] - start] = -np.inf
+        both = np.hstack([scores[left], found[left]])
+        names = np.hstack([best[left], np.broadcast_to(ids[start:end], (len(left), end - start))])
+        top = np.argpartition(-both, n - 1, axis=1)[:, :n]
+        scores[left], best[left] = np.take_along_axis(both, top, 1), np.take_along_axis(names, top, 1)
+    return best, scores
+
+
 def best_unplayed(model: ALSModel, played: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     """The ``n`` best items for each user that are not among its ``played`` (user, item) rows.
 
-    Users are scored in blocks against all items at once.  A task holds the factors of at
+    Users are scored in blocks, see :func:`best_items`.  A task holds the factors of at
     most ``ITEMS_AT_ONCE`` items; there is one pass over the users for each such part.
     """
     users = model.userFactors.withColumnRenamed("id", "user").join(played.groupBy("user").agg(F.collect_set("item").alias("own")), "user")
@@ -70,14 +102,8 @@ def best_unplayed(model: ALSModel, played: DataFrame, n: int = RECOMMENDATIONS)
             for batch in batches:
                 for start in range(0, len(batch), USERS_AT_ONCE):
                     block = batch.iloc[start : start + USERS_AT_ONCE]
-                    scores = np.stack(block.features).astype(np.float32) @ factors.T
-                    for row, own in zip(scores, block.own):
-                        at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
-                        row[at[ids[at] == own]] = -np.inf
-                    best = np.argpartition(-scores, min(n, len(ids)) - 1, axis=1)[:, :n]
-                    found = pd.DataFrame(
-                        {"user": np.repeat(block.user.to_numpy(), best.shape[1]), "item": ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()}
-                    )
+                    best, scores = best_items(np.stack(block.features).astype(np.float32), list(block.own), ids, factors, n)
+                    found = pd.DataFrame({"user": np.repeat(block.user.to_numpy(), n), "item": best.ravel(), "score": scores.ravel()})
                     yield found[found.score > -np.inf]
 
         return users.mapInPandas(score, SCORED)

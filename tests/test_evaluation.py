@@ -7,8 +7,9 @@ import numpy as np
 import pandas as pd
 
 from ludex.operators.numbering import numbered
+from ludex.plans import playtime_taste
 from ludex.plans.evaluation import evaluate_recommendations
-from ludex.plans.playtime_taste import best_unplayed, most_played_hits, play_pairs
+from ludex.plans.playtime_taste import best_items, best_unplayed, most_played_hits, play_pairs
 from tests.test_recommender import brute
 
 SCORED = "user_id string, item_id bigint, sentiment_analysis int, posted date"
@@ -79,3 +80,37 @@ def test_best_unplayed_items_by_given_factors(spark, monkeypatch):
         got.setdefault(r.user, []).append(r.item)
     scores = users @ items.T
     assert got == {u: sorted(set(range(20)) - played[u], key=lambda i: -scores[u, i])[:5] for u in range(30)}
+
+
+def test_best_items_equal_brute_force(monkeypatch):
+    monkeypatch.setattr(playtime_taste, "LONGEST_FIRST", 16)
+    pick = np.random.default_rng(2)
+    for n_items in (3, 40, 500):
+        ids = np.sort(pick.choice(2_000, n_items, replace=False))
+        factors = (pick.normal(size=(n_items, 8)) * pick.pareto(1.5, (n_items, 1))).astype(np.float32)
+        users = pick.normal(size=(30, 8)).astype(np.float32)
+        own = [pick.choice(np.append(ids, 2_001), min(n_items, i), replace=False) for i in range(30)]
+        best, scores = best_items(users, own, ids, factors, 5)
+        for user, played, items, found in zip(users, own, best, scores):
+            expected = sorted(((s, i) for s, i in zip(factors @ user, ids) if i not in played), reverse=True)[:5]
+            got = sorted(((s, i) for s, i in zip(found, items) if s > -np.inf), reverse=True)
+            assert [i for _, i in got] == [i for _, i in expected]
+            assert np.allclose([s for s, _ in got], [s for s, _ in expected], atol=1e-5)
+
+
+def test_items_out_of_reach_are_not_scored(monkeypatch):
+    monkeypatch.setattr(playtime_taste, "LONGEST_FIRST", 10)
+    factors = np.zeros((1_000, 8), np.float32)
+    factors[:, 0] = np.linspace(0.01, 1, 1_000)
+
+    class Counted(np.ndarray):
+        scored = 0
+
+        def __matmul__(self, other):
+            Counted.scored += other.shape[1]
+            return np.asarray(self) @ np.asarray(other)
+
+    users = np.eye(1, 8, dtype=np.float32).view(Counted)
+    best, _ = best_items(users, [np.array([], np.int64)], np.arange(1_000), factors, 5)
+    assert sorted(best[0]) == [995, 996, 997, 998, 999]
+    assert Counted.scored == 10
