@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.shingles import WORDS, minima, permutations, shingles, signature, words
+from ludex.llm import shingles as runs_of_words
+from ludex.llm.shingles import WORDS, minima, permutations, signature, words
 from ludex.llm.sieve import passes, sieve
 from ludex.llm.tables import stored
 
@@ -29,6 +30,14 @@ SHORT = 60  # size class of items of no words; those of one to four words have t
 TOGETHER = 256  # candidate items that are verified against a document at once
 
 
+def word_hashes(found: list[str]) -> np.ndarray:
+    """A hash for each word.  Most words of a crawl are rare, so hashing all at once beats remembering them."""
+    return pd.util.hash_array(np.array(found, object), categorize=False)
+
+
+shingles = functools.partial(runs_of_words.shingles, numbers=word_hashes)
+
+
 def mixed(values: np.ndarray, size_class: int) -> np.ndarray:
     """One key for each MinHash value, telling functions (rows) and size classes apart."""
     which = (np.arange(len(values), dtype=np.uint64) + np.uint64(VALUES * size_class + 1))[:, None]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
@@ -15,22 +16,28 @@ words = re.compile(r"\w+").findall
 number_of = Memo(lambda word: int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little"), 100_000)
 
 
-def shingles(text: str | None, size: int = WORDS) -> np.ndarray:
+def remembered(found: list[str]) -> np.ndarray:
+    """A number for each word."""
+    return np.fromiter(map(number_of.__getitem__, found), np.uint64, len(found))
+
+
+def shingles(text: str | None, size: int = WORDS, numbers: Callable[[list[str]], np.ndarray] = remembered) -> np.ndarray:
     """A hash for each run of ``size`` words, in order; case and punctuation don't matter.
 
     A shorter text has one hash, that of all its words; a text without words has none.
+    ``numbers`` gives the words' own hashes.
     """
     found = words((text or "").lower())
     if not found:
         return np.empty(0, np.uint64)
     size = min(size, len(found))
-    numbers = np.fromiter(map(number_of.__getitem__, found), np.uint64, len(found))
+    own = numbers(found)
     count = len(found) - size + 1
-    out = numbers[:count].copy()
+    out = own[:count].copy()
     for i in range(1, size):
         out *= np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(31)
-        out += numbers[i : count + i]
+        out += own[i : count + i]
     out *= np.uint64(0xBF58476D1CE4E5B9)
     return out ^ out >> np.uint64(29)
 

@@ -7,10 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ludex.llm import near_duplicates, quality
+from ludex.llm import decontaminate, near_duplicates, quality
 from ludex.llm.components import components
 from ludex.llm.decontaminate import find_leaks, without_leaks
-from ludex.llm.shingles import words
+from ludex.llm.shingles import number_of, words
 from tests.conftest import data_dir
 
 
@@ -104,6 +104,13 @@ def test_leaks_equal_brute_force(spark, texts):
     assert without_leaks(docs, tests.limit(0)).count() == len(texts)
 
 
+def test_rare_words_are_hashed_without_being_remembered():
+    remembered = len(number_of)
+    first, other = (decontaminate.shingles(text) for text in ("Zyx wvu tsr, qpo nml kji", "zyx WVU tsr qpo nml ihg"))
+    assert first[0] == other[0] and first[1] != other[1]
+    assert len(number_of) == remembered
+
+
 def test_quality_on_held_out_labels(spark):
     docs, labels = (spark.read.parquet(os.path.join(data_dir("sf0.1"), f"{t}.parquet")) for t in ("documents", "labels"))
     held = F.col("doc_id") % 4 == 0
