@@ -15,7 +15,7 @@ import sys
 from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ TEXT_AT_ONCE = 1 << 20  # bytes of text encoded together
 class RankQueueEncoder:
     """Encodes and decodes by a file of mergeable ranks (base64 token and rank on each line)."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, room: int = ROOM):
         with open(path, "rb") as f:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.strings = {rank: token for token, rank in self.ranks.items()}
@@ -49,7 +49,7 @@ class RankQueueEncoder:
         self.of_two = np.array([self.ranks.get(a + b, -1) for a in single for b in single])
         # Ids as the bytes of 32-bit numbers, which take less room and join fast.
         self.known: dict[str, bytes] = {}
-        self.room = ROOM
+        self.most = self.room = room
 
     def merge(self, items: list[bytes]) -> list[bytes]:
         """The ids of each piece: always the lowest rank first, the leftmost of equal ones.
@@ -137,7 +137,9 @@ class RankQueueEncoder:
                     self.known.pop(part, None)
         self.room -= ENTRY * (len(self.known) - before)
         if self.room < 0:
-            self.known, self.room = {}, ROOM
+            # Common words turn up early, so the older half stays.
+            self.known = dict(islice(self.known.items(), len(self.known) // 2))
+            self.room = self.most - ENTRY * len(self.known)
         return ids
 
     def decode(self, ids) -> bytes:
@@ -146,9 +148,9 @@ class RankQueueEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> RankQueueEncoder:
+def encoder(path: str, room: int = ROOM) -> RankQueueEncoder:
     """The encoder for a rank file, loaded once in each Python process."""
-    return RankQueueEncoder(path)
+    return RankQueueEncoder(path, room)
 
 
 def slices(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -192,18 +194,18 @@ def decode(ids: Column, path: str | None = None) -> Column:
     return strings(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def encode_round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encode_round_trip(docs: DataFrame, path: str | None = None, room: int = ROOM) -> DataFrame:
     """Per document: token count, a digest of its ids, and a digest of the ids decoded again.
 
     Equal digests of text and decoded ids prove that nothing was lost.  Null texts count
     as empty; repeated rows stay repeated.  Ids are encoded and decoded in one pass and
-    never leave the task.
+    never leave the task.  More ``room`` for known pieces saves time where words are many.
     """
     path = path or vocabulary_path(RANKS)
     docs = docs.select("doc_id", "text")
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(path)
+        own = encoder(path, room)
         for rows in chain.from_iterable(map(slices, parts)):
             counts, digests = [], []
             for ids in own.encode(rows.column("text").to_pylist()):

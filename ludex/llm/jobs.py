@@ -22,6 +22,7 @@ from ludex.llm import (
 from ludex.llm.tables import read_table
 
 TOKEN_LIMIT = 512
+ENCODER_ROOM = 256 << 20  # bytes in each Python worker, which does nothing else
 SHARDS = 40
 NEIGHBOURS = 5
 INNER_PRODUCT_STEPS = 256  # whole numbers between 0 and 1
@@ -78,7 +79,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document, as digests that prove the exact round trip."""
-    return byte_bpe.encode_round_trip(read_table(spark, root, "documents"))
+    return byte_bpe.encode_round_trip(read_table(spark, root, "documents"), room=ENCODER_ROOM)
 
 
 def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -62,6 +62,15 @@ def test_encoding_equals_the_library_and_round_trips(docs, texts):
         assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_common_words_stay_known_when_room_is_made():
+    path = vocabulary_path(byte_bpe.RANKS)
+    small, large = byte_bpe.RankQueueEncoder(path, 100 * byte_bpe.ENTRY), byte_bpe.RankQueueEncoder(path)
+    for start in range(0, 400, 40):
+        text = "zqxj" + "".join(f" w{i}q" for i in range(start, start + 40))
+        assert small.encode([text])[0].tolist() == large.encode([text])[0].tolist()
+        assert "zqxj" in small.known and len(small.known) < 300
+
+
 def test_empty_tables(docs):
     assert token_counts.count_tokens(docs.limit(0), 5).collect() == []
     assert byte_bpe.encode_round_trip(docs.limit(0)).collect() == []
