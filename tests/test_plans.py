@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ludex import jobs
+from ludex.plans import api
 from tests.conftest import data_dir
 
 LAZY_JOBS = [
@@ -66,12 +67,38 @@ def test_scoring_adds_no_explode_or_shuffle(spark):
     assert scored.count("Generate") == clean.count("Generate")
 
 
-def test_library_items_are_not_shuffled_again(spark):
+def without_broadcast(spark, make) -> str:
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = plan_of(jobs.library(spark, data_dir("sf0.01")))
+        return plan_of(make())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_library_items_are_not_shuffled_again(spark):
+    plan = without_broadcast(spark, lambda: jobs.library(spark, data_dir("sf0.01")))
+    assert "Exchange" in plan
+    assert "Exchange" not in plan.split("Generate explode")[0]
+
+
+def test_review_texts_are_not_shuffled_again(spark):
+    plan = without_broadcast(spark, lambda: jobs.reviews(spark, data_dir("sf0.01")))
     assert "Exchange" in plan
     assert "Exchange" not in plan.split("Generate explode")[0]
+
+
+def test_items_never_played_are_not_shuffled(spark):
+    plan = without_broadcast(spark, lambda: jobs.library(spark, data_dir("sf0.01")))
+    fetches = plan.split("Generate explode")[1].split("Exchange")[1]
+    assert "filter(items" in fetches and "playtime_forever" in fetches
+
+
+def test_playtime_is_summed_by_genre_before_it_is_shuffled(spark):
+    # Made-up library: two players with 50 items each, all of one genre.
+    items = [(u, f"item {i}", 10) for u in ("a", "b") for i in range(50)]
+    library = spark.createDataFrame(items, "user_id string, item_name string, playtime_forever bigint")
+    genres = spark.createDataFrame([(f"item {i}", "Action", 2015) for i in range(50)], "item_name string, genre string, year int")
+    hours = api.genre_user_hours(library, genres)
+    assert plan_of(hours).count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r) for r in hours.collect()) == [("Action", "a", 500), ("Action", "b", 500)]
