@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from ludex import jobs
-from ludex.plans import api
+from ludex.plans import api, recommender
 from tests.conftest import data_dir
 
 LAZY_JOBS = [
@@ -102,3 +104,12 @@ def test_playtime_is_summed_by_genre_before_it_is_shuffled(spark):
     hours = api.genre_user_hours(library, genres)
     assert plan_of(hours).count("Exchange hashpartitioning") == 1
     assert sorted(tuple(r) for r in hours.collect()) == [("Action", "a", 500), ("Action", "b", 500)]
+
+
+def test_votes_are_ranked_where_they_are_counted(spark):
+    # Made-up scores: two users who like the same item.
+    liked = spark.createDataFrame([("a", 1, 2.0), ("b", 1, 1.0)], "user_id string, item_id bigint, score double")
+    users = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "user_id string, neighbour_id string, similarity double")
+    votes = recommender.crowd_votes(liked, recommender.shared_neighbours(users))
+    ranked = votes.withColumn("place", F.row_number().over(Window.partitionBy("crowd").orderBy("score")))
+    assert plan_of(ranked).count("Exchange") == plan_of(votes).count("Exchange")
